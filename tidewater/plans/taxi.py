@@ -13,6 +13,8 @@ requires and the final aggregations (which combine partially before shuffling).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -289,7 +291,7 @@ def canonical_green(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform_green(source(spark, source_dir, "green_trips"))
 
 
-def trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unified trip view, as one lazy plan over the raw trip files and lookups."""
     lookups = lookups_of(spark, source_dir)
     yellow = curate_yellow(canonical_yellow(spark, source_dir), lookups)
@@ -297,6 +299,34 @@ def trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return unify(yellow, green)
 
 
+VIEW_PARTITIONS = ["taxi_type", "trip_year", "trip_month"]
+_STORED_VIEWS: dict[tuple[str, str], tuple[str, object]] = {}
+
+
+def store_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the unified view in full and store it partitioned by taxi type, year and month.
+
+    Each rebuild goes to a new folder, so a plan still reading an older copy is never
+    disturbed. The stored copy becomes the view every later report of this
+    application reads: the whole-row deduplication runs once, and reports get
+    partition pruning (trip year, taxi type) and column pruning from Parquet.
+    """
+    view = build_trips_view(spark, source_dir)
+    path = f"{output_path(spark, source_dir, 'trips_unified')}/{uuid.uuid4().hex}"
+    view.hint("rebalance", *VIEW_PARTITIONS).write.partitionBy(*VIEW_PARTITIONS).parquet(path)
+    _STORED_VIEWS[(spark.sparkContext.applicationId, source_dir)] = (path, view.schema)
+    return spark.read.schema(view.schema).parquet(path).select(*UNIFIED_COLUMNS)
+
+
+def trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unified view stored in this application, built and stored on first use."""
+    stored = _STORED_VIEWS.get((spark.sparkContext.applicationId, source_dir))
+    if stored is None:
+        return store_trips_view(spark, source_dir)
+    path, schema = stored
+    return spark.read.schema(schema).parquet(path).select(*UNIFIED_COLUMNS)
+
+
 # ---------------------------------------------------------------- jobs that store tables
 
 
@@ -328,12 +358,7 @@ def curate_green_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unify_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the unified view in full, stored by taxi type, trip year and month."""
-    path = output_path(spark, source_dir, "trips_unified")
-    view = trips_view(spark, source_dir)
-    view.hint("rebalance", "taxi_type", "trip_year", "trip_month").write.mode("overwrite").partitionBy(
-        "taxi_type", "trip_year", "trip_month"
-    ).parquet(path)
-    return spark.read.schema(view.schema).parquet(path).select(*UNIFIED_COLUMNS)
+    return store_trips_view(spark, source_dir)
 
 
 def trip_partition_counts(yellow: DataFrame, green: DataFrame) -> DataFrame:
