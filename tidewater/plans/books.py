@@ -281,7 +281,7 @@ def stream_book_change_feed(spark: SparkSession, feed_stream: DataFrame, table_p
     """Append the change feed's five columns to a table, each change id once."""
     rows = feed_stream.select(*FEED_COLUMNS).dropDuplicates(["change_id"])
     append_parquet(rows, table_path, checkpoint)
-    return spark.read.parquet(table_path).select(*FEED_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(table_path)
 
 
 def stream_book_change_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:

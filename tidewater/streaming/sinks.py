@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.sources.jdbc import write_jdbc
 
@@ -46,8 +47,10 @@ class KeyedStore:
         self.path = path
         self.keys = list(keys)
         self.order = list(order)
+        self.schema = None
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.schema = rows.schema
         (
             rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -64,9 +67,17 @@ class KeyedStore:
 
         return write
 
+    def expect(self, rows: DataFrame, prepare=None) -> None:
+        """Record the row schema a stream writes, so an empty store reads as an empty table."""
+        self.schema = (prepare(rows) if prepare else rows).schema
+
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """The current row of every key (map-side partial reduction, then one shuffle)."""
-        log = spark.read.parquet(self.path)
+        if self.schema is not None:
+            with_batch = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+            log = spark.read.schema(with_batch).parquet(self.path)
+        else:
+            log = spark.read.parquet(self.path)
         values = [c for c in columns if c not in self.keys]
         winner = F.max_by(
             F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in self.order])
@@ -86,6 +97,7 @@ def run_to_store(
     query_name: str | None = None,
 ) -> None:
     """Feed ``stream`` into ``store`` until the available input is consumed."""
+    store.expect(stream, prepare)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
