@@ -47,6 +47,7 @@ CASES = [
     (taxi.top_routes_job, taxi_sql.TOP_ROUTES_SQL),
     (taxi.location_coverage_by_month_job, taxi_sql.LOCATION_COVERAGE_BY_MONTH_SQL),
     (taxi.trip_summary_stats_job, taxi_sql.TRIP_SUMMARY_STATS_SQL),
+    (taxi.trips_by_hour_job, taxi_sql.TRIPS_BY_HOUR_SQL),
     (taxi.payment_value_counts_job, taxi_sql.PAYMENT_VALUE_COUNTS_SQL),
     (taxi.trip_duplicate_audit_job, taxi_sql.TRIP_DUPLICATE_AUDIT_SQL),
     (taxi.dedupe_trips_job, taxi_sql.DEDUPE_TRIPS_SQL),

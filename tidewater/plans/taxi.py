@@ -498,6 +498,7 @@ hourly_trend_job = _report_job(hourly_trend)
 top_routes_job = _report_job(top_routes)
 location_coverage_by_month_job = _report_job(location_coverage_by_month)
 trip_summary_stats_job = _report_job(trip_summary_stats)
+trips_by_hour_job = _report_job(trips_by_hour)
 
 
 # ---------------------------------------------------------------- raw-trip profiling

@@ -211,6 +211,9 @@ LOCATION_COVERAGE_BY_MONTH_SQL = over_trips(
 PUBLISH_TRIP_REPORTS_SQL = over_trips(
     "SELECT taxi_type, CAST(trip_year AS INTEGER) AS trip_year, count(*) AS trip_count FROM trips GROUP BY ALL"
 )
+TRIPS_BY_HOUR_SQL = over_trips(
+    "SELECT taxi_type, CAST(trip_year AS INTEGER) AS trip_year, pickup_hour, count(*) AS trip_count FROM trips GROUP BY ALL"
+)
 TRIP_SUMMARY_STATS_SQL = over_trips(
     " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "

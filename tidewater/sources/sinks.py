@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +64,15 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
 
 
 def write_libsvm(df: DataFrame, label: str, features: Sequence[str], path: str) -> None:
-    """Export labelled rows as LIBSVM text; features are numbered 1.. in the given order."""
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
-    assembled.select(F.col(label).cast("double").alias("label"), "features").write.mode(
-        "overwrite"
-    ).format("libsvm").save(path)
+    """Export labelled rows as sparse LIBSVM text: ``label i:v ...`` with features
+    numbered 1.. in the given order and zero values left out.
+
+    The lines are built with array expressions, so the export stays inside the JVM
+    and never materializes dense vectors.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    entries = F.transform(
+        values, lambda x, i: F.when(x != 0, F.concat((i + 1).cast("string"), F.lit(":"), x.cast("string")))
+    )
+    line = F.concat_ws(" ", F.col(label).cast("double").cast("string"), F.filter(entries, lambda e: e.isNotNull()))
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
