@@ -82,3 +82,17 @@ def test_json_requests_accept_objects_and_arrays(spark):
     assert len(decoded) == 4
     assert decoded[0].dep_hour == 13 and float(decoded[0].wind_speed) == 5.0
     assert decoded[3].carrier_cd is None
+
+
+def test_categories_restore_and_unit_norm(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from tidewater.ml.features import restore_categories, unit_norm
+
+    df = spark.createDataFrame([("x",), ("y",), ("y",)], "c string")
+    indexer = StringIndexer(inputCols=["c"], outputCols=["i"]).fit(df)
+    back = restore_categories(indexer.transform(df), indexer, "i", "c2").collect()
+    assert all(r.c == r.c2 for r in back)
+    vecs = spark.createDataFrame([(Vectors.dense([3.0, 4.0]),), (Vectors.dense([0.0, 0.0]),)], ["features"])
+    out = [r.features_normalized.toArray().tolist() for r in unit_norm().transform(vecs).collect()]
+    assert out == [[0.6, 0.8], [0.0, 0.0]]

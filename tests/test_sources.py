@@ -90,3 +90,62 @@ def test_compaction_keeps_rows(spark, scratch):
     assert layout["before"].file_count == 6 and layout["after"].file_count == 1
     assert layout["before"].row_count == layout["after"].row_count == 40
     assert sorted(spark.read.parquet(f"{scratch}/big").collect()) == sorted(df.collect())
+
+
+def test_layouts_read_once_per_layout_and_stack_by_name(spark, scratch):
+    # Two made-up monthly layouts: the older one has coordinates, the newer one zone ids.
+    old = "vendor,pickup_longitude,total\nMTR,-73.9,10.5\nFLT,,3.0\n"
+    new = "vendor,pickup_location_id,total\n1,132,7.25\n"
+    with open(f"{scratch}/trips_2014-01.csv", "w") as fh:
+        fh.write(old)
+    with open(f"{scratch}/trips_2017-01.csv", "w") as fh:
+        fh.write(new)
+    df = files.read_layouts(
+        spark,
+        {"A": [f"{scratch}/trips_2014-01.csv"], "D": [f"{scratch}/trips_2017-01.csv"]},
+        {
+            "A": "vendor string, pickup_longitude double, total double",
+            "D": "vendor string, pickup_location_id int, total double",
+        },
+    )
+    rows = sorted(df.select("source_file", "vendor", "pickup_longitude", "pickup_location_id", "total").collect(), key=str)
+    assert [r.source_file for r in rows] == ["trips_2014-01.csv", "trips_2014-01.csv", "trips_2017-01.csv"]
+    assert {r.vendor: (r.pickup_longitude, r.pickup_location_id) for r in rows} == {
+        "MTR": (-73.9, None),
+        "FLT": (None, None),
+        "1": (None, 132),
+    }
+
+
+def test_documents_catalog_copy_and_partition_load(spark, scratch):
+    with open(f"{scratch}/docs.json", "w") as fh:
+        fh.write('{"id": "a", "kind": "THEFT", "n": 1}\n{"id": "b", "kind": "ASSAULT"}\n')
+    docs = files.read_documents(spark, f"{scratch}/docs.json", sampling_ratio=1.0, where="kind = 'THEFT'")
+    assert [r.id for r in docs.collect()] == ["a"]
+
+    sinks.write_csv(_rows(spark), f"{scratch}/text")
+    name = catalog.register_text_table(spark, "roundtrip_db", "text_t", f"{scratch}/text", "id bigint, key string, value double")
+    assert catalog.read_table(spark, name).count() == 40
+    catalog.copy_table(catalog.read_table(spark, name).limit(5), "roundtrip_db.copy_t", f"{scratch}/copy")
+    catalog.copy_table(catalog.read_table(spark, name).limit(5), "roundtrip_db.copy_t")
+    assert spark.table("roundtrip_db.copy_t").count() == 10
+
+    spark.sql("DROP TABLE IF EXISTS roundtrip_db.parts_t")
+    spark.sql(
+        f"CREATE TABLE roundtrip_db.parts_t (id bigint, value double, key string) USING parquet "
+        f"PARTITIONED BY (key) LOCATION '{scratch}/parts_t'"
+    )
+    rows = _rows(spark)
+    catalog.load_partition(spark, rows.where("key = 'k1'"), "roundtrip_db.parts_t", f"{scratch}/parts_t", {"key": "k1"})
+    catalog.load_partition(spark, rows.where("key = 'k1'"), "roundtrip_db.parts_t", f"{scratch}/parts_t", {"key": "k1"})
+    assert spark.table("roundtrip_db.parts_t").count() == 13
+
+
+def test_envelope_decoding(spark):
+    import datetime as dt
+
+    from tidewater.functions.text import decode_envelope
+
+    df = spark.createDataFrame([(b"{}", "42", dt.datetime(2017, 3, 6, 0, 0, 1))], "body binary, offset string, enqueued_time timestamp")
+    row = decode_envelope(df).first()
+    assert (row.body, row.offset, row.enqueued_epoch) == ("{}", 42, 1488758401)

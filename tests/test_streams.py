@@ -111,3 +111,24 @@ def test_device_state_keeps_newest_reading(spark, scratch):
     assert [(r.device_id, r.temperature) for r in state] == [("d1", 21.0)]
     parsed = telemetry.parse_envelopes(spark.createDataFrame(rows, schema))
     assert telemetry.quarantined(parsed).select(F.col("sequence_number")).collect()[0][0] == 4
+
+
+def test_publish_stream_round_trips_and_batches_are_counted(spark, scratch):
+    from tidewater.sources.topic import read_topic
+    from tidewater.streaming.sinks import batch_counts, count_batches, publish_stream
+
+    schema = "vendor_id int, pickup_locn_id string, total_amount float"
+    for rows in ([(1, "7", 3.5), (2, None, 1.0)], [(1, "9", None)], []):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    stream = stream_files(spark, f"{scratch}/src", schema, max_files_per_trigger=1)
+    publish_stream(stream, f"{scratch}/topic", f"{scratch}/ckpt", key="vendor_id")
+    topic = read_topic(spark, f"{scratch}/topic")
+    decoded = topic.select("key", F.from_json("value", schema).alias("m")).select("key", "m.*")
+    assert sorted(decoded.collect(), key=str) == sorted(
+        [("1", 1, "7", 3.5), ("2", 2, None, 1.0), ("1", 1, "9", None)], key=str
+    )
+
+    stream = stream_files(spark, f"{scratch}/src", schema, max_files_per_trigger=1)
+    count_batches(stream, f"{scratch}/log", f"{scratch}/ckpt2")
+    counts = sorted(batch_counts(spark, f"{scratch}/log").collect())
+    assert [r.batch_rows for r in counts] == [2, 1] and [r.total_rows for r in counts] == [2, 3]

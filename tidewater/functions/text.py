@@ -70,3 +70,18 @@ def between(text: Column | str, start: str, end: str) -> Column:
     after = t.substr(begin + F.lit(len(start)), F.length(t))
     stop = F.instr(after, end)
     return F.when((begin > 0) & (stop > 0), after.substr(F.lit(1), stop - F.lit(1)))
+
+
+def decode_envelope(df: DataFrame) -> DataFrame:
+    """Broker envelope fields in usable types: the body as text, the offset as a number,
+    and the enqueue time both as a timestamp and as epoch seconds."""
+    out = df
+    if "body" in df.columns:
+        out = out.withColumn("body", body_text("body"))
+    if "offset" in df.columns:
+        out = out.withColumn("offset", F.col("offset").try_cast("long"))
+    if "enqueued_time" in df.columns:
+        out = out.withColumn("enqueued_time", F.col("enqueued_time").cast("timestamp")).withColumn(
+            "enqueued_epoch", F.unix_timestamp("enqueued_time")
+        )
+    return out

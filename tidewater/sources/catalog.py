@@ -65,3 +65,42 @@ def query_view(df: DataFrame, name: str, scope: str = "session") -> None:
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """Column names and types of a catalog table."""
     return spark.sql(f"DESCRIBE TABLE {_quote(table)}")
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table as a DataFrame."""
+    return spark.table(name)
+
+
+def register_text_table(spark: SparkSession, database: str, name: str, path: str, schema: str, sep: str = ",") -> str:
+    """(Re)create an external table over headerless delimited text with a declared schema."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    full = f"{database}.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
+    spark.sql(
+        f"CREATE TABLE {_quote(full)} ({schema}) USING csv OPTIONS (header 'false', sep '{sep}') LOCATION '{path}'"
+    )
+    return full
+
+
+def copy_table(df: DataFrame, target: str, path: str | None = None) -> None:
+    """Copy rows into an existing table (by column position, as INSERT does) or into a
+    new table with the rows' schema."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(target):
+        df.write.insertInto(target)
+    elif path:
+        df.write.option("path", path).saveAsTable(target)
+    else:
+        df.write.saveAsTable(target)
+
+
+def load_partition(spark: SparkSession, df: DataFrame, table: str, path: str, spec: dict[str, str]) -> None:
+    """Write one partition's rows (``spec``: partition column -> value) and attach it to the table.
+
+    Rewriting the same partition replaces only its folder.
+    """
+    folder = path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in spec.items())
+    df.drop(*spec.keys()).write.mode("overwrite").parquet(folder)
+    clause = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
+    spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({clause}) LOCATION '{folder}'")

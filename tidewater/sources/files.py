@@ -78,3 +78,37 @@ def input_bytes(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_size").alias("file_size"),
     ).groupBy("file_path").agg(F.max("file_size").alias("file_size"))
     return files.agg(F.coalesce(F.sum("file_size"), F.lit(0)).cast("long").alias("input_bytes"))
+
+
+def read_layouts(
+    spark: SparkSession,
+    paths_by_layout: dict[str, Sequence[str]],
+    schemas: dict[str, StructType | str],
+    sep: str = ",",
+) -> DataFrame:
+    """Files landed in several layouts: one multi-path CSV read per layout with that
+    layout's positional schema, stacked by column name (columns a layout lacks are null).
+
+    Grouping the files per layout keeps it to one scan per layout, however many
+    monthly files there are; the file name is kept in ``source_file``.
+    """
+    frames = []
+    for layout, paths in paths_by_layout.items():
+        if not paths:
+            continue
+        frame = spark.read.csv(list(paths), schema=schemas[layout], sep=sep, header=True, mode="PERMISSIVE")
+        frames.append(frame.withColumn("source_file", F.col("_metadata.file_name")))
+    if not frames:
+        raise ValueError("no input files")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def read_documents(
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, where: str | None = None
+) -> DataFrame:
+    """JSON documents with a schema inferred from a sample of them, optionally filtered."""
+    docs = spark.read.option("samplingRatio", str(sampling_ratio)).json(path)
+    return docs.where(where) if where else docs

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from tidewater.sources.jdbc import write_jdbc
 
@@ -140,3 +141,60 @@ def run_to_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str) -> Non
         .start()
     )
     await_done(query)
+
+
+def publish_stream(
+    stream: DataFrame,
+    topic: str,
+    checkpoint: str,
+    key: str | None = None,
+    bootstrap_servers: str | None = None,
+) -> None:
+    """Publish every row of a stream as a JSON message (optionally keyed) and wait.
+
+    With ``bootstrap_servers`` the messages go to a Kafka topic; otherwise the topic
+    is a Parquet folder of ``key``/``value`` rows written exactly once.
+    """
+    cols = [F.col(c) for c in stream.columns]
+    messages = stream.select(
+        (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
+        F.to_json(F.struct(*cols)).alias("value"),
+    )
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if bootstrap_servers:
+        query = (
+            writer.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .start()
+        )
+    else:
+        query = writer.format("parquet").start(topic)
+    await_done(query)
+
+
+BATCH_LOG_SCHEMA = StructType([StructField("batch_rows", LongType())])
+
+
+def count_batches(stream: DataFrame, log_path: str, checkpoint: str) -> None:
+    """Log the row count of every non-empty micro-batch under its batch id (replays overwrite)."""
+    store = KeyedStore(log_path, [BATCH], [BATCH])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.agg(F.count(F.lit(1)).alias("batch_rows")).where(F.col("batch_rows") > 0)
+        store.write_batch(counted, batch_id)
+
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_done(query)
+
+
+def batch_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Rows per logged micro-batch and the running total up to it (one row per batch)."""
+    log = spark.read.schema(StructType([*BATCH_LOG_SCHEMA.fields, StructField(BATCH, LongType())])).parquet(log_path)
+    running = F.sum("batch_rows").over(Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0))
+    return log.select(BATCH, "batch_rows", running.alias("total_rows"))
