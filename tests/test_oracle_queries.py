@@ -72,7 +72,6 @@ CASES = [
     (books.evolve_book_schema_job, books_sql.EVOLVE_BOOK_SCHEMA_SQL),
     (books.top_priced_books_job, books_sql.TOP_PRICED_BOOKS_SQL),
     (books.book_price_stats_job, books_sql.BOOK_PRICE_STATS_SQL),
-    (books.range_partitioned_read_job, books_sql.RANGE_PARTITIONED_READ_SQL),
     (books.stream_book_upserts_job, books_sql.STREAM_BOOK_UPSERTS_SQL),
     (books.stream_book_change_feed_job, books_sql.STREAM_BOOK_CHANGE_FEED_SQL),
     (flights.clean_weather_job, flights_sql.CLEAN_WEATHER_SQL),

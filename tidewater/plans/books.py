@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import changes
 from tidewater.plans.common import output_path, ranked_top, source
-from tidewater.sources.jdbc import derby_url, read_jdbc_partitioned, write_jdbc
+from tidewater.sources.jdbc import read_jdbc_partitioned
 from tidewater.streaming.sinks import KeyedStore, append_parquet, run_to_store
 from tidewater.streaming.sources import stream_table
 
@@ -236,13 +236,14 @@ def book_price_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return book_price_stats(source(spark, source_dir, "books"))
 
 
-def range_partitioned_read_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy the change feed into a database table, then read it back in 8 parallel id ranges."""
-    url = derby_url(_version_path(spark, source_dir, "changes_db"))
-    feed = source(spark, source_dir, "book_changes").select(*CHANGE_COLUMNS)
-    write_jdbc(feed, url, "BOOK_CHANGES", mode="overwrite", max_writers=1)
-    rows = read_jdbc_partitioned(spark, url, "BOOK_CHANGES", "change_id", 1, 1000, 8)
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in feed.schema])
+def range_partitioned_read(
+    spark: SparkSession, url: str, table: str, lower: int = 1, upper: int = 1000, num_partitions: int = 8
+) -> DataFrame:
+    """Read the change table of a database in ``num_partitions`` parallel ranges of
+    ``change_id``; the bounds only set the stride, so no row is lost or repeated."""
+    rows = read_jdbc_partitioned(spark, url, table, "change_id", lower, upper, num_partitions)
+    types = {"change_id": "bigint", "book_pub_year": "int", "book_price": "float", "changed_at": "timestamp", "ttl_seconds": "int"}
+    return rows.select(*[F.col(c).cast(types.get(c, "string")).alias(c) for c in CHANGE_COLUMNS])
 
 
 # ---------------------------------------------------------------- streams of changes

@@ -75,8 +75,6 @@ BOOK_PRICE_STATS_SQL = """SELECT count(*) AS row_count, count(book_price) AS pri
   avg(CAST(book_price AS DOUBLE)) AS avg_price, min(CAST(book_price AS DOUBLE)) AS min_price,
   max(CAST(book_price AS DOUBLE)) AS max_price, sum(CAST(book_price AS DOUBLE)) AS sum_price FROM books"""
 
-RANGE_PARTITIONED_READ_SQL = "SELECT * FROM book_changes"
-
 STREAM_BOOK_UPSERTS_SQL = """SELECT book_id, book_author, book_name, book_pub_year, book_price, changed_at, change_id
 FROM book_changes WHERE change_type IN ('upsert', 'insert') AND book_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY changed_at DESC, change_id DESC) = 1"""
