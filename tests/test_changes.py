@@ -117,3 +117,30 @@ def test_schema_growth_keeps_old_rows_with_nulls(spark):
 def test_delete_where_keeps_unknown_condition(spark):
     df = spark.createDataFrame([(1,), (None,), (5,)], "x int")
     assert sorted(r.x if r.x is not None else -1 for r in changes.delete_where(df, F.col("x") > 2).collect()) == [-1, 1]
+
+
+def test_keyed_incident_load_is_idempotent_and_keeps_latest_report(spark):
+    from tidewater.plans import incidents
+
+    cols = incidents.RAW_COLUMNS
+    # Incident reports made up for the test: case 1 is re-issued later, case 2 has an unparseable update time.
+    def report(case_id, updated, kind):
+        values = {c: None for c in cols}
+        values.update(case_id=case_id, updated_dt=updated, primary_type=kind)
+        return tuple(values[c] for c in cols)
+
+    raw = spark.createDataFrame(
+        [
+            report("1", "01/02/2015 01:00:00 PM", "THEFT"),
+            report("1", "01/02/2015 11:00:00 AM", "ASSAULT"),
+            report("2", "garbage", "BATTERY"),
+            report("2", None, "ARSON"),
+            report(None, "01/02/2015 01:00:00 PM", "THEFT"),
+        ],
+        ", ".join(f"{c} string" for c in cols),
+    )
+    once = incidents.upsert_incidents_by_case(None, raw)
+    twice = incidents.upsert_incidents_by_case(once, raw)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    kinds = {r.case_id: r.primary_type for r in once.collect()}
+    assert kinds == {"1": "THEFT", "2": "BATTERY"}
