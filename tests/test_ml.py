@@ -52,8 +52,10 @@ def test_split_is_disjoint_and_complete(spark, scratch):
     a, b = {r.id for r in train.select("id").collect()}, {r.id for r in test.select("id").collect()}
     assert not a & b and len(a | b) == 3000
     assert abs(len(a) - 2100) <= 4 * math.sqrt(3000 * 0.21) + 1
-    again, _ = duration.split(rows, (0.7, 0.3), 11)
+    again, _ = duration.split(rows.repartition(7).orderBy(F.rand(3)), (0.7, 0.3), 11)
     assert {r.id for r in again.select("id").collect()} == a
+    other, _ = duration.split(rows, (0.7, 0.3), 12)
+    assert {r.id for r in other.select("id").collect()} != a
 
 
 def test_classifier_learns_planted_signal_and_reloads(spark, scratch):
