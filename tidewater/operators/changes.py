@@ -2,9 +2,11 @@
 
 Each operator takes the current rows of a table and a set of changes and returns
 the rows of the next table version; the caller writes that version to a new
-location. Every keyed operator is one shuffle on the key: changes are first
-reduced to one row per key (with map-side combining, so a key changed very often
-costs only its partial results), then joined to the table on the key.
+location. Changes are first reduced to one row per key (with map-side combining,
+so a key changed very often costs only its partial results), then joined to the
+table on the key. Joins keep the table on the streamed side (left joins and
+anti-joins), which adaptive execution can split when one key holds a large share
+of the table, or avoid shuffling entirely by broadcasting a small change set.
 """
 
 from __future__ import annotations
@@ -47,21 +49,32 @@ def overwrite_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _key_match(keys: Sequence[str], prefix: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"{prefix}{k}"))
+    return cond
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace every target row whose key is in ``source`` and insert the other source rows.
 
     ``source`` must hold one row per key. A key held twice by the target is
-    replaced twice, so it stays duplicated; null source values overwrite. One full
-    outer join on the key does both the update and the insert.
+    replaced twice, so it stays duplicated; null source values overwrite.
+
+    Updates are a left join of the table to the changes: adaptive execution can split
+    a hot key's table rows across tasks, and turns the join into a broadcast at run
+    time when the change set is small, so the table is not shuffled at all. Inserts
+    are the change rows whose key the table lacks (an anti-join against the table's
+    distinct keys).
     """
     cols = target.columns
-    marked_source = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__matched"))
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"__s_{k}"))
-    joined = target.join(marked_source, cond, "full_outer")
+    marked = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__matched"))
+    joined = target.join(marked, _key_match(keys, "__s_"), "left")
     hit = F.col("__matched").isNotNull()
-    return joined.select(*[F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    updated = joined.select(*[F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    fresh = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return updated.unionByName(fresh.select(*cols))
 
 
 def delete_where(target: DataFrame, cond: Column) -> DataFrame:
@@ -99,9 +112,11 @@ def patch_by_key(
     """Change only the columns a patch supplies.
 
     Per key and column the value comes from the latest patch (by ``order``) where it
-    is non-null; columns null in all patches keep the stored value. ``stamp_col``
+    is non-null; columns null in all its patches keep the stored value. ``stamp_col``
     takes the latest ``stamp_from`` of the key's patches. Keys absent from the
-    target are inserted with their patched columns and nulls elsewhere.
+    target are inserted with their patched columns and nulls elsewhere. As in
+    ``merge_upsert``, patched rows come from a left join and new keys from an
+    anti-join, so a hot key never pins the whole table to one task.
     """
     order_struct = F.struct(*[F.col(o) for o in order])
     supplied = [
@@ -110,21 +125,31 @@ def patch_by_key(
     if stamp_col:
         supplied.append(F.max(F.col(stamp_from)).alias(f"__p_{stamp_col}"))
     reduced = patches.groupBy(*[F.col(k).alias(f"__p_{k}") for k in keys]).agg(*supplied, F.lit(True).alias("__patched"))
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"__p_{k}"))
-    joined = target.join(reduced, cond, "full_outer")
+    joined = target.join(reduced, _key_match(keys, "__p_"), "left")
+    hit = F.col("__patched").isNotNull()
     out = []
     for c in target.columns:
         if c in keys:
-            out.append(F.coalesce(F.col(c), F.col(f"__p_{c}")).alias(c))
+            out.append(F.col(c))
         elif c in cols:
             out.append(F.coalesce(F.col(f"__p_{c}"), F.col(c)).alias(c))
         elif c == stamp_col:
-            out.append(F.when(F.col("__patched").isNotNull(), F.col(f"__p_{c}")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(hit, F.col(f"__p_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    patched = joined.select(*out)
+    new_keys = reduced.join(
+        target.select(*[F.col(k).alias(f"__p_{k}") for k in keys]).distinct(), [f"__p_{k}" for k in keys], "left_anti"
+    )
+    inserted = new_keys.select(
+        *[
+            F.col(f"__p_{c}").alias(c)
+            if c in keys or c in cols or c == stamp_col
+            else F.lit(None).cast(target.schema[c].dataType).alias(c)
+            for c in target.columns
+        ]
+    )
+    return patched.unionByName(inserted)
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
