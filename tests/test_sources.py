@@ -149,3 +149,10 @@ def test_envelope_decoding(spark):
     df = spark.createDataFrame([(b"{}", "42", dt.datetime(2017, 3, 6, 0, 0, 1))], "body binary, offset string, enqueued_time timestamp")
     row = decode_envelope(df).first()
     assert (row.body, row.offset, row.enqueued_epoch) == ("{}", 42, 1488758401)
+
+
+def test_listing_and_row_sources_agree_on_input_size(spark, scratch):
+    sinks.write_parquet(_rows(spark), f"{scratch}/in", files=3)
+    listed = files.path_bytes(spark, f"{scratch}/in")
+    scanned = files.input_bytes(spark.read.parquet(f"{scratch}/in")).first()["input_bytes"]
+    assert listed == scanned > 0

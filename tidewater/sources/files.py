@@ -71,6 +71,12 @@ def file_layout(spark: SparkSession, path: str, glob: str = "*.parquet") -> Data
     )
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the data files under ``path`` (or of the file itself), from the listing alone."""
+    total = file_layout(spark, path, glob="*").agg(F.sum("file_bytes").alias("b")).first()["b"]
+    return int(total or 0)
+
+
 def input_bytes(df: DataFrame) -> DataFrame:
     """Total size of the files a file-based DataFrame reads, as one ``input_bytes`` row."""
     files = df.select(

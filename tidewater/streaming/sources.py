@@ -7,6 +7,19 @@ from pyspark.sql.types import StructType
 
 from tidewater.session import configure
 
+# State of deduplication and windowed aggregation lives in RocksDB, which keeps it
+# on local disk of the executors instead of the JVM heap, so large state does not
+# exhaust memory; it is checkpointed to the stream's checkpoint folder.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """UTC session settings plus the RocksDB state store, unless a store was chosen already."""
+    configure(spark)
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return spark
+
 
 def stream_files(
     spark: SparkSession,
@@ -21,7 +34,7 @@ def stream_files(
     ``name_glob`` picks some files of the folder; ``max_files_per_trigger`` caps the
     files per micro-batch.
     """
-    configure(spark)
+    configure_streaming(spark)
     reader = spark.readStream.schema(schema).format(fmt)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
@@ -47,6 +60,7 @@ def stream_broker(
     max_per_trigger: int | None = None,
 ) -> DataFrame:
     """A broker source (Kafka by default) from its earliest offset, capped per trigger."""
+    configure_streaming(spark)
     reader = spark.readStream.format(fmt).option("startingOffsets", "earliest")
     for key, value in options.items():
         reader = reader.option(key, value)
