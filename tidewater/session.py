@@ -33,14 +33,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder from ``spark.checkpoint.dir``; raises when it is unset."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster-wide work folder: ``spark.checkpoint.dir``.
+
+    When that setting is absent, a folder inside the SQL warehouse directory is used
+    instead (the warehouse is the session's shared table storage), and it becomes the
+    checkpoint folder of the session as well.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_tidewater_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
