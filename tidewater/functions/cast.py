@@ -30,3 +30,13 @@ def cast_and_rename(df: DataFrame, spec: Iterable[tuple[str, str, str]]) -> Data
 def text_int(c: Column | str) -> Column:
     """Integer value of a text column, null when it is not an integer."""
     return try_cast(c, "int")
+
+
+def map_values(c: Column | str, mapping: dict, default: Column | object = None) -> Column:
+    """CASE recoding: each key of ``mapping`` becomes its value; other values become ``default``
+    (the input itself when ``default`` is None)."""
+    src = col_of(c)
+    out = src if default is None else (default if isinstance(default, Column) else F.lit(default))
+    for key, value in mapping.items():
+        out = F.when(src == F.lit(key), F.lit(value)).otherwise(out)
+    return out

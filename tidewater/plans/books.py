@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes
-from tidewater.plans.common import output_path, ranked_top, source
+from tidewater.operators.aggregate import top_k
+from tidewater.plans.common import output_path, source
 from tidewater.sources.jdbc import read_jdbc_partitioned
 from tidewater.streaming.sinks import KeyedStore, append_parquet, run_to_store
 from tidewater.streaming.sources import stream_table
@@ -145,7 +146,7 @@ def top_priced_books(books: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most expensive rows with their 0-based position."""
     order = [F.col("book_price").desc(), F.col("book_id").asc(), F.col("book_pub_year").asc_nulls_last()]
     priced = books.select(*BOOK_COLUMNS).where(F.col("book_price").isNotNull())
-    return ranked_top(priced, order + [F.col(c).asc() for c in ["book_author", "book_name", "written_at", "ttl_seconds"]], k, "position", base=0)
+    return top_k(priced, order + [F.col(c).asc() for c in ["book_author", "book_name", "written_at", "ttl_seconds"]], k, "position", base=0)
 
 
 def book_price_stats(books: DataFrame) -> DataFrame:

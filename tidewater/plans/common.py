@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidewater.session import configure, run_dir, table_path
 from tidewater.sources.sinks import write_partitioned
@@ -38,14 +36,3 @@ def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and read it back."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def ranked_top(df: DataFrame, order: Sequence, k: int, rank_col: str = "rank", base: int = 1) -> DataFrame:
-    """The first ``k`` rows in ``order`` with their place ``base``, ``base + 1``, ...
-
-    The sort and limit plan as one top-k step; the numbering runs over the k kept
-    rows only.
-    """
-    top = df.orderBy(*order).limit(k)
-    numbered = top.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) + (base - 1)).cast("int"))
-    return numbered.select(rank_col, *df.columns)

@@ -15,11 +15,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.cast import to_decimal
+from tidewater.functions.cast import map_values, to_decimal
 from tidewater.functions.time import hhmm_ceil_hour, hhmm_round_hour
 from tidewater.operators.joins import fits_broadcast, lookup_join, role_join
 from tidewater.operators.profile import column_quality, duplicate_audit, invalid_values
-from tidewater.plans.common import output_path, ranked_top, source
+from tidewater.operators.aggregate import top_k
+from tidewater.plans.common import output_path, source
 from tidewater.sources.sinks import write_csv, write_libsvm
 
 WEATHER_READINGS = ["wind_speed", "sea_level_pressure", "hourly_precip"]
@@ -81,10 +82,7 @@ VIEW_COLUMNS = [
 
 def decode_reading(text: Column, codes: dict[str, str]) -> Column:
     """A coded reading as decimal(5,3): codes replaced, other text converted (spaces ignored)."""
-    value = F.trim(text)
-    for code, replacement in codes.items():
-        value = F.when(text == F.lit(code), F.lit(replacement)).otherwise(value)
-    return to_decimal(value, 5, 3)
+    return to_decimal(map_values(text, codes, default=F.trim(text)), 5, 3)
 
 
 def clean_weather(weather: DataFrame) -> DataFrame:
@@ -214,7 +212,7 @@ def delays_by_calendar(flights: DataFrame) -> DataFrame:
 
 def top_delayed_carriers(flights: DataFrame, k: int = 10) -> DataFrame:
     counts = flights.where(F.col("dep_delay_15") == 1).groupBy("carrier_cd").agg(F.count(F.lit(1)).alias("delayed_count"))
-    return ranked_top(counts, [F.col("delayed_count").desc(), F.col("carrier_cd").asc()], k)
+    return top_k(counts, [F.col("delayed_count").desc(), F.col("carrier_cd").asc()], k)
 
 
 def weather_column_quality(weather: DataFrame) -> DataFrame:

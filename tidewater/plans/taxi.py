@@ -23,7 +23,8 @@ from tidewater.functions.time import time_parts
 from tidewater.operators.conform import Layout, conform, file_period
 from tidewater.operators.joins import era_join, era_keyed_dimension, fits_broadcast, lookup_join, role_join
 from tidewater.operators.profile import duplicate_audit, summary_stats, value_counts
-from tidewater.plans.common import output_path, ranked_top, source, store_partitioned
+from tidewater.operators.aggregate import top_k
+from tidewater.plans.common import output_path, source, store_partitioned
 
 COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
 
@@ -460,7 +461,7 @@ def top_routes(trips: DataFrame, year: int = 2016, k: int = 3, taxi_type: str =
     cond = (F.col("taxi_type") == F.lit(taxi_type)) & (F.col("trip_year") == F.lit(str(year))) & zones_known
     pairs = trips.where(cond).groupBy("pickup_zone", "dropoff_zone").agg(_count())
     order = [F.col("trip_count").desc(), F.col("pickup_zone").asc(), F.col("dropoff_zone").asc()]
-    return ranked_top(pairs, order, k)
+    return top_k(pairs, order, k)
 
 
 def location_coverage_by_month(trips: DataFrame) -> DataFrame:
