@@ -132,3 +132,27 @@ def test_publish_stream_round_trips_and_batches_are_counted(spark, scratch):
     count_batches(stream, f"{scratch}/log", f"{scratch}/ckpt2")
     counts = sorted(batch_counts(spark, f"{scratch}/log").collect())
     assert [r.batch_rows for r in counts] == [2, 1] and [r.total_rows for r in counts] == [2, 3]
+
+
+def test_running_aggregates_over_many_batches_equal_the_batch_result(spark, scratch, small_dir):
+    messages = spark.read.parquet(f"{small_dir}/trip_messages.parquet")
+    messages.repartition(4).write.parquet(f"{scratch}/landing")
+    batch = trip_stream.good_trips(trip_stream.decode_trip_messages(messages))
+    cases = [
+        (trip_stream.pickup_passengers, ["pickup_locn_id"], ["pickup_locn_id", "passenger_count"]),
+        (trip_stream.daily_totals, ["vendor_id", "trip_date"], ["vendor_id", "trip_date", "passenger_count", "trip_distance", "total_amount"]),
+        (
+            trip_stream.sliding_pickups,
+            ["pickup_locn_id", "window_start"],
+            ["pickup_locn_id", "window_start", "window_end", "passenger_count"],
+        ),
+    ]
+    for i, (aggregate, keys, cols) in enumerate(cases):
+        stream = stream_files(spark, f"{scratch}/landing", messages.schema, max_files_per_trigger=1)
+        streamed = trip_stream.running_aggregate(spark, stream, aggregate, keys, cols, f"{scratch}/agg{i}")
+        expected = aggregate(batch).select(*cols)
+
+        def norm(rows):
+            return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=str)
+
+        assert norm(streamed.collect()) == norm(expected.collect())
