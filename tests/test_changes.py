@@ -144,3 +144,14 @@ def test_keyed_incident_load_is_idempotent_and_keeps_latest_report(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     kinds = {r.case_id: r.primary_type for r in once.collect()}
     assert kinds == {"1": "THEFT", "2": "BATTERY"}
+
+
+def test_overwrite_keeps_schema_and_upsert_orders_by_columns(spark):
+    import pytest
+
+    books_df = _books(spark)
+    assert changes.overwrite_rows(books_df, books_df.limit(1)).count() == 1
+    with pytest.raises(ValueError):
+        changes.overwrite_rows(books_df, books_df.drop("ttl_seconds"))
+    newest = changes.upsert_by_key(books_df, ["book_id"], ["book_pub_year"]).collect()
+    assert {r.book_id: r.book_pub_year for r in newest}["b1"] == 1951

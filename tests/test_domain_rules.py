@@ -160,3 +160,22 @@ def test_incident_times_names_and_coordinates(spark):
     assert out[0].latitude_dec == Decimal("41.1234568")
     assert (out[1].case_hour, out[1].latitude_dec) == (12, None)
     assert out[2].case_timestamp is None and out[2].case_hour is None and out[2].latitude_dec is None
+
+
+def test_coverage_and_current_state_in_batch(spark):
+    from tidewater.operators.profile import coverage_by_period
+    from tidewater.plans import telemetry
+
+    df = spark.createDataFrame([("y", 0), ("y", 5), ("g", None), ("g", 7)], "t string, loc int")
+    got = {r.t: (r.row_count, r.located) for r in coverage_by_period(df, F.col("loc") > 0, ["t"], "located").collect()}
+    assert got == {"y": (2, 1), "g": (2, 1)}
+    readings = spark.createDataFrame(
+        [
+            ("d1", "2026-04-01T10:00:00Z", 1, 20.0, 50.0, 1000.0),
+            ("d1", "2026-04-01T10:00:00Z", 2, 21.0, 50.0, 1000.0),
+            ("d1", "not a time", 3, 99.0, 50.0, 1000.0),
+        ],
+        "device_id string, telemetry_ts string, sequence_number bigint, temperature double, humidity double, pressure double",
+    )
+    state = telemetry.current_state(readings).collect()
+    assert [(r.device_id, r.sequence_number, r.temperature) for r in state] == [("d1", 2, 21.0)]

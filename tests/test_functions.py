@@ -106,3 +106,13 @@ def test_json_fields_accept_quoted_numbers_and_flag_bad_bodies(spark):
     assert (out[0].n, out[0].x, out[0].bad) == (2, 1.5, False)
     assert (out[1].n, out[1].x, out[1].bad) == (3, None, False)
     assert out[2].bad and out[3].bad
+
+
+def test_week_of_year_and_json_decoding(spark):
+    from tidewater.functions.text import decode_json
+    from tidewater.functions.time import week_of_year
+
+    df = spark.createDataFrame([(dt.datetime(2021, 1, 3, 12), '{"a": "7", "b": 2.5}')], "ts timestamp, j string")
+    assert df.select(week_of_year("ts").alias("w")).first().w == 53
+    row = decode_json(df, "j", [("a", "int"), ("b", "double"), ("c", "string")]).first()
+    assert (row.a, row.b, row.c) == (7, 2.5, None)

@@ -156,3 +156,27 @@ def test_listing_and_row_sources_agree_on_input_size(spark, scratch):
     listed = files.path_bytes(spark, f"{scratch}/in")
     scanned = files.input_bytes(spark.read.parquet(f"{scratch}/in")).first()["input_bytes"]
     assert listed == scanned > 0
+
+
+def test_text_reads_views_and_saved_tables(spark, scratch):
+    with open(f"{scratch}/t.csv", "w") as fh:
+        fh.write("a,b\n1,x\n2,\n")
+    strings = files.read_csv_strings(spark, f"{scratch}/t.csv", ["n", "s"])
+    assert [f.dataType.simpleString() for f in strings.schema] == ["string", "string"]
+    inferred = files.read_csv_inferred(spark, f"{scratch}/t.csv")
+    assert inferred.schema["a"].dataType.simpleString() == "int"
+    catalog.query_view(inferred, "t_view")
+    assert spark.sql("SELECT sum(a) AS s FROM t_view").first().s == 3
+    catalog.query_view(inferred, "t_global", scope="global")
+    assert spark.sql("SELECT count(*) AS c FROM global_temp.t_global").first().c == 2
+    spark.sql("CREATE DATABASE IF NOT EXISTS roundtrip_db")
+    catalog.save_table(inferred, "roundtrip_db.saved_t", f"{scratch}/saved")
+    assert catalog.describe_table(spark, "roundtrip_db.saved_t").count() >= 2
+    assert spark.read.parquet(f"{scratch}/saved").count() == 2
+
+
+def test_database_side_query(spark, scratch):
+    url = jdbc.derby_url(f"{scratch}/qdb")
+    jdbc.write_jdbc(_rows(spark), url, "ROWS_T", mode="overwrite", column_types="key VARCHAR(16)")
+    out = jdbc.read_jdbc_query(spark, url, 'SELECT "key", COUNT(*) AS N FROM ROWS_T GROUP BY "key"')
+    assert sorted((r[0], r[1]) for r in out.collect()) == [("k0", 14), ("k1", 13), ("k2", 13)]

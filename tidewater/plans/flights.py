@@ -33,17 +33,6 @@ WEATHER_CODES = {
     "hourly_precip": {"": "0", "T": "0.05"},
 }
 
-FLIGHT_COLUMNS = [
-    "origin_airport_cd",
-    "month",
-    "day_of_month",
-    "day_of_week",
-    "dep_hour",
-    "carrier_cd",
-    "dest_airport_cd",
-    "dep_delay_15",
-]
-
 MODEL_FEATURES = [
     "origin_airport_id",
     "flight_month",
@@ -57,28 +46,6 @@ MODEL_FEATURES = [
     "hourly_precip",
 ]
 
-VIEW_COLUMNS = [
-    "origin_airport_cd",
-    "origin_airport_id",
-    "origin_airport_nm",
-    "origin_lat",
-    "origin_long",
-    "flight_month",
-    "flight_day_of_month",
-    "flight_day_of_week",
-    "flight_dep_hour",
-    "carrier_cd",
-    "carrier_indx",
-    "carrier_nm",
-    "dest_airport_cd",
-    "dest_airport_id",
-    "dest_airport_nm",
-    "dep_delay_15",
-    "wind_speed",
-    "sea_level_pressure",
-    "hourly_precip",
-]
-
 
 def decode_reading(text: Column, codes: dict[str, str]) -> Column:
     """A coded reading as decimal(5,3): codes replaced, other text converted (spaces ignored)."""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.session import table_path
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -19,11 +18,6 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read the landed table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spark.read.parquet(table_path(source_dir, name))
-
-
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
