@@ -152,11 +152,14 @@ def conform_green(raw: DataFrame) -> DataFrame:
 class Lookups:
     """The zone table and the code lists, with their broadcast decision made once."""
 
-    def __init__(self, zones: DataFrame, codes: DataFrame):
+    def __init__(self, zones: DataFrame, codes: DataFrame, small: tuple[bool, bool] | None = None):
         self.zones = zones
         self.codes = codes
-        self.small_zones = fits_broadcast(zones)
-        self.small_codes = fits_broadcast(codes)
+        self.small_zones, self.small_codes = small or (fits_broadcast(zones), fits_broadcast(codes))
+
+    def without_copies(self) -> "Lookups":
+        """The same lookups with exact repeated rows removed (a repeat adds no description)."""
+        return Lookups(self.zones.distinct(), self.codes.distinct(), (self.small_zones, self.small_codes))
 
     def code_list(self, name: str) -> DataFrame:
         return self.codes.where(F.col("list_name") == name).select("code", "abbreviation", "description")
@@ -182,6 +185,12 @@ def curate_yellow(canonical: DataFrame, lookups: Lookups) -> DataFrame:
     Before 2015 vendor and payment are abbreviations; from 2015 they are numeric
     codes written as text. Both eras join the same code list through one
     equi-join on ``(era, key text)``.
+
+    The rows are deduplicated once the vendor and payment codes are resolved,
+    before the month, rate and zone lookups and the calendar parts are added: those
+    keep every column they receive and add only values determined by it, so
+    distinct inputs stay distinct and the result equals deduplicating the finished
+    rows, while the shuffle carries about half as many columns.
     """
     era = F.when(F.col("trip_year") < F.lit("2015"), F.lit("abbreviation")).otherwise(F.lit("code"))
     vendors = era_keyed_dimension(lookups.code_list("taxi_vendor"), "code", "abbreviation", ["abbreviation", "description"])
@@ -204,27 +213,31 @@ def curate_yellow(canonical: DataFrame, lookups: Lookups) -> DataFrame:
         {"description": "payment_type_description"},
         broadcast_dim=lookups.small_codes,
     )
-    out = lookups.join_code(
-        out, "trip_month", F.col("trip_month").try_cast("int"), {"abbreviation": "month_name_short", "description": "month_name_full"}
-    )
-    out = lookups.join_code(out, "rate_code", F.col("rate_code_id"), {"description": "rate_code_description"})
-    out = lookups.join_zones(out)
     from_code_era = era == F.lit("code")
     vendor = F.coalesce(F.col("__vendor_code"), F.when(from_code_era, F.col("vendor_id").try_cast("int")))
     payment = F.coalesce(F.col("__payment_code"), F.when(from_code_era, F.col("payment_type").try_cast("int")))
-    base = [c for c, _ in YELLOW_CANONICAL if c not in ("trip_year", "trip_month")]
-    select = []
-    for c in base:
+    coded = []
+    for c, _ in YELLOW_CANONICAL:
         if c == "vendor_id":
-            select.append(vendor.cast("int").alias("vendor_id"))
+            coded.append(vendor.cast("int").alias("vendor_id"))
         elif c == "payment_type":
-            select.append(payment.cast("int").alias("payment_type"))
+            coded.append(payment.cast("int").alias("payment_type"))
         else:
-            select.append(F.col(c))
+            coded.append(F.col(c))
+    coded += [F.col("vendor_abbreviation"), F.col("vendor_description"), F.col("payment_type_description")]
+    distinct = out.select(coded).distinct()
+
+    lookups = lookups.without_copies()
+    out = lookups.join_code(
+        distinct, "trip_month", F.col("trip_month").try_cast("int"), {"abbreviation": "month_name_short", "description": "month_name_full"}
+    )
+    out = lookups.join_code(out, "rate_code", F.col("rate_code_id"), {"description": "rate_code_description"})
+    out = lookups.join_zones(out)
+    select = [F.col(c) for c, _ in YELLOW_CANONICAL if c not in ("trip_year", "trip_month")]
     select += [F.col(c) for c in LOOKUP_COLUMNS]
     select += time_parts("pickup_datetime", "pickup") + time_parts("dropoff_datetime", "dropoff")
     select += [F.col("trip_year"), F.col("trip_month")]
-    return out.select(select).distinct()
+    return out.select(select)
 
 
 def curate_green(canonical: DataFrame, lookups: Lookups) -> DataFrame:
@@ -256,12 +269,12 @@ UNIFIED_COLUMNS = (
 )
 
 
-def unify(curated_yellow: DataFrame, curated_green: DataFrame) -> DataFrame:
+def unify(curated_yellow: DataFrame, curated_green: DataFrame, green_distinct: bool = False) -> DataFrame:
     """Union of distinct curated yellow and distinct curated green trips in the 51 view columns.
 
     Curated yellow rows are already distinct, and dropping the two date columns
     (functions of the timestamps) cannot create new duplicates, so only the green
-    side is deduplicated here.
+    side is deduplicated here, unless ``green_distinct`` says it already is.
     """
     yellow = curated_yellow.select(
         *[
@@ -277,7 +290,8 @@ def unify(curated_yellow: DataFrame, curated_green: DataFrame) -> DataFrame:
             for c in UNIFIED_COLUMNS
         ]
     )
-    return yellow.unionByName(curated_green.select(*UNIFIED_COLUMNS).distinct())
+    green = curated_green.select(*UNIFIED_COLUMNS)
+    return yellow.unionByName(green if green_distinct else green.distinct())
 
 
 def lookups_of(spark: SparkSession, source_dir: str) -> Lookups:
@@ -293,11 +307,16 @@ def canonical_green(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The unified trip view, as one lazy plan over the raw trip files and lookups."""
+    """The unified trip view, as one lazy plan over the raw trip files and lookups.
+
+    Green trips are deduplicated as canonical rows (26 columns) before curation:
+    with repeated lookup rows removed, curation maps distinct rows to distinct rows,
+    so this equals deduplicating the 51-column curated rows at half the shuffle width.
+    """
     lookups = lookups_of(spark, source_dir)
     yellow = curate_yellow(canonical_yellow(spark, source_dir), lookups)
-    green = curate_green(canonical_green(spark, source_dir), lookups)
-    return unify(yellow, green)
+    green = curate_green(canonical_green(spark, source_dir).distinct(), lookups.without_copies())
+    return unify(yellow, green, green_distinct=True)
 
 
 VIEW_PARTITIONS = ["taxi_type", "trip_year", "trip_month"]
