@@ -91,7 +91,14 @@ def flight_weather_view(flights: DataFrame, weather: DataFrame, airports: DataFr
     Carriers and airports are small fixed lookups (broadcast after a size check);
     the weather side grows with the covered days, so the five-key weather join is
     left to the planner (a shuffle join, or a broadcast when the statistics allow).
+
+    ``flights`` and ``weather`` arrive distinct (as ``clean_flights`` and
+    ``clean_weather`` return them) and repeated lookup rows are removed here; every
+    join then keeps all flight columns and adds values that differ between matches,
+    so the rows stay distinct without a final deduplication of the whole view.
     """
+    carriers = carriers.distinct()
+    airports = airports.distinct()
     with_carrier = lookup_join(
         flights, carriers.withColumnRenamed("carrier_cd", "__carrier_cd"), F.col("carrier_cd") == F.col("__carrier_cd")
     ).drop("__carrier_cd")
@@ -138,7 +145,7 @@ def flight_weather_view(flights: DataFrame, weather: DataFrame, airports: DataFr
         "dep_delay_15",
         *WEATHER_READINGS,
     )
-    return renamed.distinct()
+    return renamed
 
 
 def delay_model_input(view: DataFrame) -> DataFrame:
