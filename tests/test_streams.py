@@ -156,3 +156,22 @@ def test_running_aggregates_over_many_batches_equal_the_batch_result(spark, scra
             return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=str)
 
         assert norm(streamed.collect()) == norm(expected.collect())
+
+
+def test_incident_type_counts_stay_exact_across_a_restart(spark, scratch, small_dir):
+    from tidewater.plans import incidents
+
+    raw = spark.read.parquet(f"{small_dir}/incidents.parquet")
+    first, second = raw.randomSplit([0.5, 0.5], 7)
+    first.repartition(2).write.mode("append").parquet(f"{scratch}/landing")
+
+    def run():
+        stream = stream_files(spark, f"{scratch}/landing", raw.schema, max_files_per_trigger=1)
+        return incidents.stream_incident_type_counts(spark, stream, f"{scratch}/store", f"{scratch}/ckpt")
+
+    run().collect()
+    second.repartition(2).write.mode("append").parquet(f"{scratch}/landing")
+    counts = {r.primary_type: r.incident_count for r in run().collect()}
+    expected = {r.primary_type: r["count"] for r in raw.groupBy("primary_type").count().collect()}
+    assert counts == expected
+    assert {r.primary_type: r.incident_count for r in run().collect()} == expected
