@@ -80,6 +80,7 @@ def clean_flights(flights: DataFrame) -> DataFrame:
 
 
 def carriers_of(codes: DataFrame) -> DataFrame:
+    """The carrier code list as (carrier_cd, carrier_indx, carrier_nm)."""
     return codes.where(F.col("list_name") == "carrier").select(
         F.col("abbreviation").alias("carrier_cd"), F.col("code").alias("carrier_indx"), F.col("description").alias("carrier_nm")
     )
@@ -158,6 +159,7 @@ def delay_model_input(view: DataFrame) -> DataFrame:
 
 
 def delay_split(flights: DataFrame) -> DataFrame:
+    """Delayed and on-time flight counts; unlabelled flights are left out."""
     status = F.when(F.col("dep_delay_15") == 1, "delayed").when(F.col("dep_delay_15") == 0, "on_time")
     return (
         flights.where(F.col("dep_delay_15").isin(0, 1))
@@ -185,15 +187,18 @@ def delays_by_calendar(flights: DataFrame) -> DataFrame:
 
 
 def top_delayed_carriers(flights: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` carriers with the most delayed flights, ties by carrier code."""
     counts = flights.where(F.col("dep_delay_15") == 1).groupBy("carrier_cd").agg(F.count(F.lit(1)).alias("delayed_count"))
     return top_k(counts, [F.col("delayed_count").desc(), F.col("carrier_cd").asc()], k)
 
 
 def weather_column_quality(weather: DataFrame) -> DataFrame:
+    """Null, blank and non-numeric counts of the three weather readings."""
     return column_quality(weather, WEATHER_READINGS, READING_TYPE)
 
 
 def invalid_weather_values(weather: DataFrame) -> DataFrame:
+    """Distinct weather texts that do not convert to readings, with their frequency."""
     return invalid_values(weather, WEATHER_READINGS, READING_TYPE)
 
 

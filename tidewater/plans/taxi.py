@@ -401,10 +401,12 @@ def _count(name: str = "trip_count"):
 
 
 def trips_by_type(trips: DataFrame) -> DataFrame:
+    """Trips per taxi type."""
     return trips.groupBy("taxi_type").agg(_count())
 
 
 def revenue_by_type(trips: DataFrame) -> DataFrame:
+    """Sum of trip totals per taxi type (null totals ignored; refunds count as they are)."""
     return trips.groupBy("taxi_type").agg(F.sum("total_amount").alias("revenue"))
 
 
@@ -416,6 +418,7 @@ def revenue_share(trips: DataFrame) -> DataFrame:
 
 
 def yearly_trend(trips: DataFrame, lo: int = 2014, hi: int = 2016) -> DataFrame:
+    """Trips per taxi type and year for years ``lo`` to ``hi`` inclusive."""
     year = F.col("trip_year").try_cast("int")
     return (
         trips.where(year.between(lo, hi))
@@ -425,6 +428,7 @@ def yearly_trend(trips: DataFrame, lo: int = 2014, hi: int = 2016) -> DataFrame:
 
 
 def monthly_trend(trips: DataFrame, year: int = 2016) -> DataFrame:
+    """Trips per taxi type and month of one year (a partition filter on the stored view)."""
     return (
         trips.where(F.col("trip_year") == F.lit(str(year)))
         .groupBy("taxi_type", F.col("trip_month").try_cast("int").alias("trip_month"))
@@ -433,27 +437,33 @@ def monthly_trend(trips: DataFrame, year: int = 2016) -> DataFrame:
 
 
 def avg_distance_by_type(trips: DataFrame) -> DataFrame:
+    """Mean trip distance per taxi type, rounded half up to 2 decimals."""
     return trips.groupBy("taxi_type").agg(F.round(F.avg("trip_distance"), 2).alias("avg_trip_distance"))
 
 
 def avg_amount_by_type(trips: DataFrame) -> DataFrame:
+    """Mean trip total per taxi type, rounded half up to 2 decimals."""
     return trips.groupBy("taxi_type").agg(F.round(F.avg("total_amount"), 2).alias("avg_total_amount"))
 
 
 def tipless_trips(trips: DataFrame) -> DataFrame:
+    """Trips with a zero tip per taxi type (null tips do not count)."""
     return trips.where(F.col("tip_amount") == 0).groupBy("taxi_type").agg(_count())
 
 
 def no_charge_trips(trips: DataFrame) -> DataFrame:
+    """No-charge trips with a zero total per taxi type."""
     cond = (F.col("payment_type_description") == F.lit("No charge")) & (F.col("total_amount") == 0)
     return trips.where(cond).groupBy("taxi_type").agg(_count())
 
 
 def trips_by_payment(trips: DataFrame) -> DataFrame:
+    """Trips per payment description, trips without one forming their own group."""
     return trips.groupBy("payment_type_description").agg(_count())
 
 
 def hourly_trend(trips: DataFrame, taxi_type: str = "yellow", year: int = 2016) -> DataFrame:
+    """Trips of one taxi type and year per pickup hour (null hours as their own group)."""
     cond = (F.col("taxi_type") == F.lit(taxi_type)) & (F.col("trip_year") == F.lit(str(year)))
     return trips.where(cond).groupBy("pickup_hour").agg(_count())
 
@@ -466,6 +476,7 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
 
 
 def trips_by_type_year(trips: DataFrame) -> DataFrame:
+    """Trips per taxi type and year (year as an integer)."""
     return trips.groupBy("taxi_type", F.col("trip_year").try_cast("int").alias("trip_year")).agg(_count())
 
 
@@ -484,6 +495,7 @@ def top_routes(trips: DataFrame, year: int = 2016, k: int = 3, taxi_type: str =
 
 
 def location_coverage_by_month(trips: DataFrame) -> DataFrame:
+    """Trips per taxi type, year and month, and how many carry a real pickup zone id."""
     located = F.sum(F.when(F.col("pickup_location_id") > 0, 1).otherwise(0)).cast("long")
     return trips.groupBy("taxi_type", "trip_year", "trip_month").agg(_count(), located.alias("located_count"))
 
@@ -492,6 +504,7 @@ SUMMARY_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount",
 
 
 def trip_summary_stats(trips: DataFrame, cols=tuple(SUMMARY_COLUMNS)) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of the main numeric columns."""
     return summary_stats(trips, list(cols))
 
 
