@@ -53,3 +53,19 @@ def test_top_routes_plans_one_top_k_over_two_pruned_columns(spark, small_dir):
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<pickup_zone:string,dropoff_zone:string>" in plan
     assert "(taxi_type" in plan and "= yellow)" in plan
+
+
+def test_lookups_above_the_bound_are_not_broadcast(spark):
+    from tidewater.operators.joins import lookup_join
+
+    fact = spark.range(100).withColumn("k", F.col("id") % 3)
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "code long, name string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_of(lookup_join(fact, dim, F.col("k") == F.col("code"), max_rows=10))
+        large = plan_of(lookup_join(fact, dim, F.col("k") == F.col("code"), max_rows=2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
