@@ -175,3 +175,16 @@ def test_incident_type_counts_stay_exact_across_a_restart(spark, scratch, small_
     expected = {r.primary_type: r["count"] for r in raw.groupBy("primary_type").count().collect()}
     assert counts == expected
     assert {r.primary_type: r.incident_count for r in run().collect()} == expected
+
+
+def test_compacted_store_reads_the_same_rows(spark, scratch):
+    from tidewater.streaming.sinks import compact_store
+
+    store = KeyedStore(f"{scratch}/store", ["k"], ["t"])
+    store.write_batch(spark.createDataFrame([("a", 1, 5), ("b", 2, 1)], "k string, v int, t int"), 0)
+    store.write_batch(spark.createDataFrame([("a", 9, 3), ("c", 4, 2)], "k string, v int, t int"), 1)
+    store.write_batch(spark.createDataFrame([("b", 7, 8)], "k string, v int, t int"), 2)
+    before = sorted(store.read(spark, ["k", "v"]).collect())
+    compacted = compact_store(spark, store, ["k", "v"], f"{scratch}/compacted")
+    assert sorted(compacted.read(spark, ["k", "v"]).collect()) == before == [("a", 1), ("b", 7), ("c", 4)]
+    assert spark.read.parquet(f"{scratch}/compacted").select("batch_id").distinct().collect()[0][0] == 2

@@ -89,6 +89,28 @@ class KeyedStore:
         )
 
 
+def compact_store(spark: SparkSession, store: KeyedStore, columns: Sequence[str], new_path: str) -> KeyedStore:
+    """Fold a keyed store's per-batch folders into one folder at ``new_path``.
+
+    The current row of every key is written once, under the largest batch id seen,
+    with its ordering columns, so reads of the new store scan one folder per key
+    instead of the whole batch history and return the same rows. Streams continue
+    by writing later batches to the new store. The old folders are left in place.
+    """
+    values = [c for c in columns if c not in store.keys]
+    keep = list(dict.fromkeys([*store.keys, *values, *[o for o in store.order if o != BATCH]]))
+    log = spark.read.parquet(store.path)
+    winner = F.max_by(F.struct(*[F.col(c) for c in keep if c not in store.keys]), F.struct(*[F.col(o) for o in store.order]))
+    current = log.groupBy(*store.keys).agg(winner.alias("__current"))
+    latest = log.agg(F.max(BATCH).alias("b")).first()["b"]
+    rows = current.select(
+        *store.keys, *[F.col(f"__current.{c}").alias(c) for c in keep if c not in store.keys]
+    )
+    compacted = KeyedStore(new_path, store.keys, store.order)
+    compacted.write_batch(rows, int(latest if latest is not None else 0))
+    return compacted
+
+
 def run_to_store(
     stream: DataFrame,
     store: KeyedStore,
