@@ -188,3 +188,20 @@ def test_compacted_store_reads_the_same_rows(spark, scratch):
     compacted = compact_store(spark, store, ["k", "v"], f"{scratch}/compacted")
     assert sorted(compacted.read(spark, ["k", "v"]).collect()) == before == [("a", 1), ("b", 7), ("c", 4)]
     assert spark.read.parquet(f"{scratch}/compacted").select("batch_id").distinct().collect()[0][0] == 2
+
+
+def test_published_trip_messages_decode_back_to_the_trips(spark, small_dir):
+    from tidewater.functions.text import parse_json_text, typed_fields
+    from tidewater.plans import taxi
+
+    topic = trip_stream.publish_trip_stream_job(spark, small_dir)
+    parsed = parse_json_text("value", [n for n, _ in trip_stream.TRIP_FIELDS])
+    decoded = topic.select(*typed_fields(parsed, trip_stream.TRIP_FIELDS))
+    raw = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
+    canonical = taxi.conform_yellow(raw).where(F.concat_ws("-", "trip_year", "trip_month") >= "2017-01")
+    expected = trip_stream.trip_messages_of(canonical).select(
+        *[F.col(n).cast(t).alias(n) for n, t in trip_stream.TRIP_FIELDS]
+    )
+    assert decoded.count() == expected.count() > 0
+    assert decoded.exceptAll(expected).count() == 0 and expected.exceptAll(decoded).count() == 0
+    assert topic.where(F.col("key").isNull()).count() == expected.where(F.col("vendor_id").isNull()).count()
