@@ -205,3 +205,26 @@ def test_published_trip_messages_decode_back_to_the_trips(spark, small_dir):
     assert decoded.count() == expected.count() > 0
     assert decoded.exceptAll(expected).count() == 0 and expected.exceptAll(decoded).count() == 0
     assert topic.where(F.col("key").isNull()).count() == expected.where(F.col("vendor_id").isNull()).count()
+
+
+def test_incident_ingest_resumes_from_its_checkpoint(spark, scratch, small_dir):
+    from tidewater.plans import incidents
+    from tidewater.sources.topic import write_topic
+
+    curated = incidents.curated(spark, small_dir)
+    first, second = curated.randomSplit([0.5, 0.5], 3)
+    topic = f"{scratch}/topic"
+    write_topic(incidents.incident_messages(first), topic)
+
+    def run():
+        return incidents.ingest_incident_messages(spark, topic, f"{scratch}/table", f"{scratch}/ckpt", max_per_trigger=1)
+
+    assert run().count() == first.count()
+    write_topic(incidents.incident_messages(second), topic)
+    rows = run()
+    expected = curated.select(*[n for n, _ in incidents.MESSAGE_TYPES])
+    assert rows.count() == expected.count()
+    assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
+    # A bare value that is not a JSON object still yields a row, of nulls (made up for the test).
+    write_topic(spark.createDataFrame([("x", "not json")], "key string, value string"), topic)
+    assert run().count() == expected.count() + 1
