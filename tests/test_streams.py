@@ -228,3 +228,27 @@ def test_incident_ingest_resumes_from_its_checkpoint(spark, scratch, small_dir):
     # A bare value that is not a JSON object still yields a row, of nulls (made up for the test).
     write_topic(spark.createDataFrame([("x", "not json")], "key string, value string"), topic)
     assert run().count() == expected.count() + 1
+
+
+def test_database_summary_is_exact_after_a_restart(spark, scratch, small_dir):
+    from tidewater.sources.jdbc import derby_url
+
+    messages = spark.read.parquet(f"{small_dir}/trip_messages.parquet")
+    first, second = messages.randomSplit([0.6, 0.4], 5)
+    first.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    url = derby_url(f"{scratch}/db")
+
+    def run():
+        stream = stream_files(spark, f"{scratch}/landing", messages.schema, max_files_per_trigger=1)
+        trips = trip_stream.good_trips(trip_stream.decode_trip_messages(stream))
+        return trip_stream.stream_trip_summary_to_database(spark, trips, url, f"{scratch}/ckpt")
+
+    run().collect()
+    second.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    got = run()
+    expected = trip_stream.trip_summary(trip_stream.good_trips(trip_stream.decode_trip_messages(messages)))
+
+    def norm(df):
+        return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+    assert norm(got) == norm(expected.select(*got.columns))
