@@ -25,6 +25,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.shingles import mix, shingle_sets
 from tidewater.llm.stored import stored
 from tidewater.llm.workers import map_batches
+from tidewater.operators.joins import fits_broadcast
 from tidewater.session import table_path
 
 #: Fragments of the global order.
@@ -128,55 +129,62 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list)
     return map_batches(docs, lead, "gram bigint, sig bigint, n int, salt int, typical int, place int")
 
 
-def _segments(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """Shingle hashes of the chosen sets, one row per fragment of the order, six bytes each."""
-    id_type = docs.schema["id"].dataType.simpleString()
-    texts = docs.join(chosen.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "sig")
+def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``a, b, na, nb, common`` for the given pairs ``a, b, na, nb`` of shingle sets.
+
+    Both texts of a pair send each fragment of their set to the pair's own group, so a text
+    with very many partners is spread over as many groups. Each fragment counts its part of the
+    overlap, and the parts are summed per pair.
+    """
+    pair = ("a", "b", "na", "nb")
+    sides = pairs.select(F.col("a").alias("sig"), *pair).unionAll(pairs.select(F.col("b").alias("sig"), *pair))
+    wanted = stored(sides.join(nodes, "sig").withColumnRenamed("id", "_id"))
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("_id"))).select("text", "sig", *pair)
 
     def cut(batches):
-        for batch in batches:
-            signatures, sizes, numbers, parts = [], [], [], []
-            for signature, grams in zip(batch.column(2).to_pylist(), shingle_sets(batch.column(1), words)):
-                if _signature(grams) != signature:
-                    continue
-                edges = np.searchsorted(grams, np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
-                for number, part in enumerate(np.split(grams, edges)):
-                    if len(part):
-                        signatures.append(signature)
-                        sizes.append(len(grams))
-                        numbers.append(number)
-                        parts.append(((part << np.uint64(3)) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes())
+        last, cuts = None, []
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            rows, numbers, parts = [], [], []
+            for row, signature in enumerate(batch.column(1).to_pylist()):
+                text = batch.column(0)[row]
+                if last != (signature, text):
+                    last = (signature, text)
+                    grams = next(shingle_sets([text], words))
+                    edges = np.searchsorted(grams, np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
+                    own = _signature(grams) == signature
+                    cuts = [(i, _pack(part)) for i, part in enumerate(np.split(grams, edges)) if own and len(part)]
+                for number, part in cuts:
+                    rows.append(row)
+                    numbers.append(number)
+                    parts.append(part)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signatures, pa.int64()), pa.array(sizes, pa.int32()), pa.array(numbers, pa.int32()), pa.array(parts, pa.binary())],
-                ["sig", "n", "fragment", "grams"],
+                [*(batch.column(i).take(pa.array(rows, pa.int64())) for i in range(1, 6)), pa.array(numbers, pa.int32()), pa.array(parts, pa.binary())],
+                ["sig", *pair, "fragment", "grams"],
             )
 
-    return map_batches(texts, cut, "sig bigint, n int, fragment int, grams binary")
+    def overlap(batches):
+        for batch in batches:
+            common = [len(np.intersect1d(_unpack(x), _unpack(y), True)) for x, y in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(4)), pa.array(common, pa.int64())], [*pair, "common"])
 
+    sizes = "a bigint, b bigint, na int, nb int"
+    fragments = map_batches(texts, cut, f"sig bigint, {sizes}, fragment int, grams binary")
+    met = fragments.groupBy(*pair, "fragment").agg(F.collect_set(F.struct("sig", "grams")).alias("sides")).where(F.size("sides") == 2)
+    partial = map_batches(met.select(*pair, "sides.grams"), overlap, f"{sizes}, common bigint")
+    return partial.groupBy(*pair).agg(F.sum("common").alias("common"))
 
-def _compare(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """``a, b, na, nb, common``: partial overlaps counted per fragment and summed per pair."""
-    left = segments.select(F.col("sig").alias("a"), F.col("n").alias("na"), "fragment", F.col("grams").alias("ga"))
-    right = segments.select(F.col("sig").alias("b"), F.col("n").alias("nb"), "fragment", F.col("grams").alias("gb"))
-    both = pairs.join(right, "b").join(left, ["a", "fragment"]).select("a", "b", "na", "nb", "fragment", "ga", "gb")
 
-    def unpack(value: pa.Scalar) -> np.ndarray:
-        raw = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
-        wide = np.zeros((len(raw), 8), np.uint8)
-        wide[:, :6] = raw
-        return wide.view(np.uint64).ravel()
+def _pack(grams: np.ndarray) -> bytes:
+    """Six bytes of each hash in a fragment; the fragment's number stands for the leading bits."""
+    return ((grams << np.uint64(3)) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
-    def overlap(batches):
-        for batch in batches:
-            common = [len(np.intersect1d(unpack(x), unpack(y), True)) for x, y in zip(batch.column(5), batch.column(6))]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(5)), pa.array(common, pa.int64())],
-                ["a", "b", "na", "nb", "fragment", "common"],
-            )
 
-    partial = map_batches(both, overlap, "a bigint, b bigint, na int, nb int, fragment int, common bigint")
-    once = partial.groupBy("a", "b", "na", "nb", "fragment").agg(F.max("common").alias("common"))
-    return once.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).ravel()
 
 
 def similar_text_components(
@@ -214,13 +222,10 @@ def similar_text_components(
         return (100 + percent) * F.least(n - place, m - other) >= percent * (n + m)
 
     may_link = plausible(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place"))
-    first = buckets.where(may_link).select(F.col("hub.sig").alias("a"), F.col("sig").alias("b"))
-    first = stored(first.where("a <> b").distinct())
-
-    involved = buckets.select("sig").distinct().join(nodes, "sig")
-    segments = stored(_segments(docs, stored(involved), words))
+    first = buckets.where(may_link & (F.col("hub.sig") != F.col("sig")))
+    first = first.select(F.col("hub.sig").alias("a"), F.col("sig").alias("b"), F.col("hub.n").alias("na"), F.col("n").alias("nb"))
     linked = 100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))
-    roots = stored(connected_components(_compare(first, segments).where(linked).select("a", "b")))
+    roots = stored(connected_components(_compare(first.distinct(), docs, nodes, words).where(linked).select("a", "b")))
 
     members = buckets.join(roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
     members = stored(members.select("gram", "sig", "n", "place", "root", (F.col("hub.sig") == F.col("sig")).alias("is_hub")))
@@ -230,13 +235,15 @@ def similar_text_components(
     mixed = members.join(main.where("mixed").select("gram", "main"), "gram")
     others = mixed.where("root <> main").select("gram", *[F.col(c).alias(f"o_{c}") for c in ("sig", "n", "place", "root")])
     may_link = plausible(F.col("n"), F.col("place"), F.col("o_n"), F.col("o_place"))
+    other = F.struct(F.col("o_sig").alias("sig"), F.col("o_n").alias("n"))
     rest = (
         mixed.join(others, "gram")
         .where((F.col("root") != F.col("o_root")) & may_link)
-        .select(F.greatest("sig", "o_sig").alias("a"), F.least("sig", "o_sig").alias("b"))
+        .select(F.greatest(F.struct("sig", "n"), other).alias("x"), F.least(F.struct("sig", "n"), other).alias("y"))
+        .select(F.col("x.sig").alias("a"), F.col("y.sig").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
         .distinct()
     )
-    more = _compare(stored(rest), segments).where(linked).select("a", "b")
+    more = _compare(rest, docs, nodes, words).where(linked).select("a", "b")
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 
     whole = nodes.join(roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
