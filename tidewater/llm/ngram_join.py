@@ -10,7 +10,8 @@ Large groups of copies never produce all their pairs. Texts with equal shingle s
 node. In each bucket every text is first compared with one hub only, the most typical member.
 Only texts that are still in different components after that are compared with each other, if
 the places of their common shingle in the global order leave room for enough overlap. So every
-link between components is found, while links inside one are not repeated.
+link between components is found, while links inside one are not repeated. Before whole sets
+are compared, small parity sketches rule out the pairs that differ too much.
 """
 
 from __future__ import annotations
@@ -47,6 +48,18 @@ def _signature(grams: np.ndarray) -> int:
     return int(mix(np.array([(mix(grams) * (places | np.uint64(1))).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """Parities of the set's shingles, dealt by hash over at least twice as many bits."""
+    bits = 64 << max(0, (2 * len(grams) - 1) // 64).bit_length()
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the shingles that only one of two sets has."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x))) ^ x).sum())
+
+
 def _profile(docs: DataFrame, words: int, id_type: str) -> DataFrame:
     """Set size and signature of every text, and rows with locally frequent shingles."""
 
@@ -66,16 +79,18 @@ def _profile(docs: DataFrame, words: int, id_type: str) -> DataFrame:
                     nothing.cast(pa.int64()),
                     pa.array(grams[many].view(np.int64)),
                     pa.array(counts[many]),
+                    nothing.cast(pa.binary()),
                 ],
                 names,
             )
 
-        names = ["id", "n", "sig", "gram", "texts"]
+        names = ["id", "n", "sig", "gram", "texts", "sketch"]
         for batch in batches:
-            sizes, signatures = [], []
+            sizes, signatures, sketches = [], [], []
             for grams in shingle_sets(batch.column(1), words):
                 sizes.append(len(grams))
                 signatures.append(_signature(grams))
+                sketches.append(_sketch(grams))
                 if len(grams) and signatures[-1] not in seen:
                     seen.add(signatures[-1])
                     block.append(grams)
@@ -85,12 +100,20 @@ def _profile(docs: DataFrame, words: int, id_type: str) -> DataFrame:
                         block, size = [], 0
             nothing = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), nothing, nothing], names
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(signatures, pa.int64()),
+                    nothing,
+                    nothing,
+                    pa.array(sketches, pa.binary()),
+                ],
+                names,
             )
         if block:
             yield frequent()
 
-    return map_batches(docs, profile, f"id {id_type}, n bigint, sig bigint, gram bigint, texts bigint")
+    return map_batches(docs, profile, f"id {id_type}, n bigint, sig bigint, gram bigint, texts bigint, sketch binary")
 
 
 def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list) -> DataFrame:
@@ -129,6 +152,22 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list)
     return map_batches(docs, lead, "gram bigint, sig bigint, n int, salt int, typical int, place int")
 
 
+def _close_enough(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their sketches cannot rule out; no similar pair is ever lost."""
+    a, b = (sketches.select(F.col("sig").alias(side), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "na", "nb", "sketch_a", "sketch_b")
+
+    def keep(batches):
+        for batch in batches:
+            near = []
+            for na, nb, x, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                needed = -(-percent * (na + nb) // (100 + percent))
+                near.append(_least_difference(x, y) <= na + nb - 2 * needed)
+            yield batch.select(["a", "b", "na", "nb"]).filter(pa.array(near, pa.bool_()))
+
+    return map_batches(both, keep, "a bigint, b bigint, na int, nb int")
+
+
 def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """``a, b, na, nb, common`` for the given pairs ``a, b, na, nb`` of shingle sets.
 
@@ -137,6 +176,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) ->
     overlap, and the parts are summed per pair.
     """
     pair = ("a", "b", "na", "nb")
+    pairs = stored(pairs)
     sides = pairs.select(F.col("a").alias("sig"), *pair).unionAll(pairs.select(F.col("b").alias("sig"), *pair))
     wanted = stored(sides.join(nodes, "sig").withColumnRenamed("id", "_id"))
     if fits_broadcast(wanted):
@@ -207,6 +247,8 @@ def similar_text_components(
     sets = profiles.where("n IS NOT NULL").select("id", "n", "sig")
     nodes = stored(sets.where("n > 0").groupBy("sig").agg(F.min("id").alias("id")))
 
+    sketches = profiles.where("n > 0").groupBy("sig").agg(F.max("sketch").alias("sketch"))
+
     bucket = Window.partitionBy("gram", "salt")
     rows = _leading_shingles(docs, words, percent, [tuple(r) for r in frequent.collect()])
     hub = F.max(F.struct("typical", "sig", "n", "place")).over(bucket)
@@ -225,7 +267,7 @@ def similar_text_components(
     first = buckets.where(may_link & (F.col("hub.sig") != F.col("sig")))
     first = first.select(F.col("hub.sig").alias("a"), F.col("sig").alias("b"), F.col("hub.n").alias("na"), F.col("n").alias("nb"))
     linked = 100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))
-    roots = stored(connected_components(_compare(first.distinct(), docs, nodes, words).where(linked).select("a", "b")))
+    roots = stored(connected_components(_compare(_close_enough(first.distinct(), sketches, percent), docs, nodes, words).where(linked).select("a", "b")))
 
     members = buckets.join(roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
     members = stored(members.select("gram", "sig", "n", "place", "root", (F.col("hub.sig") == F.col("sig")).alias("is_hub")))
@@ -243,7 +285,7 @@ def similar_text_components(
         .select(F.col("x.sig").alias("a"), F.col("y.sig").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
         .distinct()
     )
-    more = _compare(rest, docs, nodes, words).where(linked).select("a", "b")
+    more = _compare(_close_enough(rest, sketches, percent), docs, nodes, words).where(linked).select("a", "b")
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
 
     whole = nodes.join(roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
