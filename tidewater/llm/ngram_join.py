@@ -125,7 +125,7 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list)
         known, texts = shared.value[:, 0], shared.value[:, 1]
         seen: set[int] = set()
         for batch in batches:
-            out: list[list[np.ndarray]] = [[], [], [], [], [], []]
+            out: list[list[np.ndarray]] = [[] for _ in range(7)]
             for grams in shingle_sets(batch.column(1), words):
                 signature = _signature(grams)
                 if not len(grams) or signature in seen:
@@ -143,13 +143,14 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list)
                 for column, values in zip(out, (grams[first].view(np.int64), signature, n, salt, typical)):
                     column.append(np.broadcast_to(values, count))
                 out[5].append(np.arange(count))
+                out[6].append(np.concatenate([[signature], grams[first[:-1]].view(np.int64)]))
             columns = [np.concatenate(c) if c else np.empty(0, np.int64) for c in out]
-            types = (pa.int64(), pa.int64(), *[pa.int32()] * 4)
+            types = (pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c).cast(t) for c, t in zip(columns, types)], ["gram", "sig", "n", "salt", "typical", "place"]
+                [pa.array(c).cast(t) for c, t in zip(columns, types)], ["gram", "sig", "n", "salt", "typical", "place", "before"]
             )
 
-    return map_batches(docs, lead, "gram bigint, sig bigint, n int, salt int, typical int, place int")
+    return map_batches(docs, lead, "gram bigint, sig bigint, n int, salt int, typical int, place int, before bigint")
 
 
 def _close_enough(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -254,10 +255,10 @@ def similar_text_components(
     hub = F.max(F.struct("typical", "sig", "n", "place")).over(bucket)
     several = (F.min("sig").over(bucket) != F.max("sig").over(bucket)) | (F.col("salt") >= 0)
     buckets = stored(
-        rows.withColumn("hub", hub).withColumn("several", several).where("several").select("gram", "sig", "n", "place", "salt", "hub")
+        rows.withColumn("hub", hub).withColumn("several", several).where("several").select("gram", "sig", "n", "place", "before", "salt", "hub")
     )
     top = buckets.where("salt >= 0").groupBy("gram").agg(F.max("hub").alias("top"))
-    buckets = buckets.join(top, "gram", "left").select("gram", "sig", "n", "place", F.coalesce("top", "hub").alias("hub"))
+    buckets = buckets.join(top, "gram", "left").select("gram", "sig", "n", "place", "before", F.coalesce("top", "hub").alias("hub"))
 
     def plausible(n: Column, place: Column, m: Column, other: Column) -> Column:
         """Whether enough shingles are left after the first common one, at these places."""
@@ -270,17 +271,19 @@ def similar_text_components(
     roots = stored(connected_components(_compare(_close_enough(first.distinct(), sketches, percent), docs, nodes, words).where(linked).select("a", "b")))
 
     members = buckets.join(roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
-    members = stored(members.select("gram", "sig", "n", "place", "root", (F.col("hub.sig") == F.col("sig")).alias("is_hub")))
+    members = stored(members.select("gram", "sig", "n", "place", "before", "root", (F.col("hub.sig") == F.col("sig")).alias("is_hub")))
     main = members.groupBy("gram").agg(
         F.max_by("root", "is_hub").alias("main"), (F.min("root") != F.max("root")).alias("mixed")
     )
     mixed = members.join(main.where("mixed").select("gram", "main"), "gram")
-    others = mixed.where("root <> main").select("gram", *[F.col(c).alias(f"o_{c}") for c in ("sig", "n", "place", "root")])
+    others = mixed.where("root <> main").select("gram", *[F.col(c).alias(f"o_{c}") for c in ("sig", "n", "place", "before", "root")])
     may_link = plausible(F.col("n"), F.col("place"), F.col("o_n"), F.col("o_place"))
     other = F.struct(F.col("o_sig").alias("sig"), F.col("o_n").alias("n"))
+    # After an equal shingle this is not the pair's first common one; another bucket has that.
+    is_first = F.col("before") != F.col("o_before")
     rest = (
         mixed.join(others, "gram")
-        .where((F.col("root") != F.col("o_root")) & may_link)
+        .where((F.col("root") != F.col("o_root")) & is_first & may_link)
         .select(F.greatest(F.struct("sig", "n"), other).alias("x"), F.least(F.struct("sig", "n"), other).alias("y"))
         .select(F.col("x.sig").alias("a"), F.col("y.sig").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
         .distinct()
