@@ -104,6 +104,9 @@ def identify_languages(
     """
     languages, model = train_text_model(docs, text_col, declared_col, training_rows)
     id_type = docs.schema[id_col].dataType.simpleString()
+    if not languages:
+        unknown = [F.lit(None).cast(t).alias(n) for n, t in (("language", "string"), ("confidence", "double"), ("text_language", "string"))]
+        return docs.select(id_col, *unknown, F.lit(False).alias("accepted"))
     evidence = docs.select(
         F.col(id_col).alias("id"),
         F.col(text_col).alias("text"),
@@ -117,8 +120,7 @@ def identify_languages(
             scores = []
             for text in batch.column(1):
                 grams = trigram_buckets(text.as_py())
-                known = len(grams) and len(languages)
-                scores.append((model[grams].mean(0) * min(len(grams), MAX_TRIGRAMS)).tolist() if known else None)
+                                scores.append((model[grams].mean(0) * min(len(grams), MAX_TRIGRAMS)).tolist() if len(grams) else None)
             columns = [batch.column(i) for i in (0, 2, 3, 4)]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(scores, pa.list_(pa.float64()))], ["id", "declared", "host", "suffix", "scores"]
@@ -136,11 +138,11 @@ def identify_languages(
         return [F.count_if(F.col("best") == i).cast("double").alias(f"{level}_{i}") for i in every]
 
     seen = scored.where("best IS NOT NULL")
-    corpus = seen.agg(*tally("c")).first() if languages else ()
+    corpus = seen.agg(*tally("c")).first()
     prior = F.array(*[F.lit((corpus[i] + 1.0) / (sum(corpus) + len(languages))) for i in every])
     agreed: dict[str, list[float]] = {
         r["declared"]: [(r[f"d_{i}"] + 0.5) / (corpus[i] + 0.5 * len(languages)) for i in every]
-        for r in (seen.where(F.col("declared").isin(languages)).groupBy("declared").agg(*tally("d")).collect() if languages else ())
+        for r in seen.where(F.col("declared").isin(languages)).groupBy("declared").agg(*tally("d")).collect()
     }
     said = F.lit(None).cast("array<double>")
     for name, chances in agreed.items():
