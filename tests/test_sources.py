@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidewater.plans import taxi_batch, trip_stream
+from tidewater.plans.common import store_partitioned
 from tidewater.sources import catalog, files, jdbc, sinks, topic
 
 
@@ -180,3 +181,15 @@ def test_database_side_query(spark, scratch):
     jdbc.write_jdbc(_rows(spark), url, "ROWS_T", mode="overwrite", column_types="key VARCHAR(16)")
     out = jdbc.read_jdbc_query(spark, url, 'SELECT "key", COUNT(*) AS N FROM ROWS_T GROUP BY "key"')
     assert sorted((r[0], r[1]) for r in out.collect()) == [("k0", 14), ("k1", 13), ("k2", 13)]
+
+
+def test_a_full_rebuild_leaves_no_old_partitions(spark, scratch):
+    rows = spark.range(10).selectExpr("id", "CAST(id % 3 AS INT) AS part")
+    store_partitioned(spark, rows, f"{scratch}/table", ["part"])
+    rebuilt = store_partitioned(spark, rows.where("part = 1"), f"{scratch}/table", ["part"])
+    assert rebuilt.select("part").distinct().collect() == [(1,)]
+
+
+def test_csv_keeps_spaces_at_the_edges_of_values(spark, scratch):
+    sinks.write_csv(spark.createDataFrame([(" a ", 1)], "s string, n int"), f"{scratch}/text")
+    assert spark.read.csv(f"{scratch}/text").first()[0] == " a "

@@ -6,11 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import books, telemetry, trip_stream
 from tidewater.streaming.sinks import KeyedStore
-from tidewater.streaming.sources import stream_files
+from tidewater.streaming.sources import stream_files, stream_table
 
 MESSAGE_SCHEMA = (
     "body binary, partition string, offset string, sequence_number bigint, enqueued_time timestamp, "
@@ -252,3 +253,21 @@ def test_database_summary_is_exact_after_a_restart(spark, scratch, small_dir):
         return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
 
     assert norm(got) == norm(expected.select(*got.columns))
+
+
+@pytest.mark.parametrize("table", ["incidents", "trip_messages", "book_changes"])
+def test_tables_stored_as_folders_stream_like_single_files(spark, small_dir, scratch, table):
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    counts = []
+    for place, folder in enumerate((small_dir, scratch)):
+        query = (
+            stream_table(spark, folder, table)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{scratch}/checkpoint{place}")
+            .trigger(availableNow=True)
+            .start(f"{scratch}/out{place}")
+        )
+        query.awaitTermination()
+        counts.append(spark.read.parquet(f"{scratch}/out{place}").count())
+    assert counts == [rows.count()] * 2

@@ -23,12 +23,15 @@ def output_path(spark: SparkSession, source_dir: str, name: str) -> str:
 def store_partitioned(
     spark: SparkSession, df: DataFrame, path: str, cols: Sequence[str]
 ) -> DataFrame:
-    """Write ``df`` partitioned by ``cols`` (replacing the touched partitions) and read it back.
+    """Replace the whole table at ``path`` with ``df``, partitioned by ``cols``, and read it back.
+
+    Partitions that ``df`` no longer has go as well; ``sinks.write_partitioned`` reloads
+    single partitions.
 
     The read uses the written schema, so partition columns keep their types
     (text stays text) and the columns keep their order.
     """
-    write_partitioned(df, path, cols)
+    write_partitioned(df, path, cols, replace_partitions_only=False)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

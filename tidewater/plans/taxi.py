@@ -411,10 +411,13 @@ def revenue_by_type(trips: DataFrame) -> DataFrame:
 
 
 def revenue_share(trips: DataFrame) -> DataFrame:
-    """Revenue per type and its share of all revenue (a window over the per-type rows only)."""
+    """Revenue per type and its share of all revenue (a window over the per-type rows only).
+
+    The share is null when all revenue sums to zero.
+    """
     per_type = revenue_by_type(trips)
     total = F.sum("revenue").over(Window.partitionBy())
-    return per_type.select("taxi_type", "revenue", (F.col("revenue") / total).alias("revenue_share"))
+    return per_type.select("taxi_type", "revenue", F.try_divide("revenue", total).alias("revenue_share"))
 
 
 def yearly_trend(trips: DataFrame, lo: int = 2014, hi: int = 2016) -> DataFrame:

@@ -59,8 +59,9 @@ def write_sized(df: DataFrame, path: str, n_files: int) -> None:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Replace ``path`` with comma-separated text, headerless by default."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    """Replace ``path`` with comma-separated text, headerless by default; spaces at the edges of values stay."""
+    out = df.write.mode("overwrite").option("header", str(header).lower())
+    out.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def write_libsvm(df: DataFrame, label: str, features: Sequence[str], path: str) -> None:

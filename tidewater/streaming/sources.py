@@ -46,11 +46,15 @@ def stream_files(
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landed table ``<name>.parquet`` in ``source_dir`` replayed as a stream."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").schema
-    return stream_files(
-        spark, source_dir, schema, name_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+    """The landed table ``<name>.parquet`` in ``source_dir`` replayed as a stream.
+
+    The table may be one file or a folder of part files.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    is_one_file = all(file.endswith(f"/{name}.parquet") for file in table.inputFiles())
+    folder, name_glob = (source_dir, f"{name}.parquet") if is_one_file else (path, None)
+    return stream_files(spark, folder, table.schema, name_glob=name_glob, max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_broker(
