@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.ml.evaluate import regression_metrics, roc_auc
 from tidewater.plans import delay_model, duration
 from tidewater.plans.flights import MODEL_FEATURES
+from tidewater.session import model_dir
 
 
 def test_regression_metrics_match_brute_force(spark):
@@ -98,3 +99,30 @@ def test_categories_restore_and_unit_norm(spark):
     vecs = spark.createDataFrame([(Vectors.dense([3.0, 4.0]),), (Vectors.dense([0.0, 0.0]),)], ["features"])
     out = [r.features_normalized.toArray().tolist() for r in unit_norm().transform(vecs).collect()]
     assert out == [[0.6, 0.8], [0.0, 0.0]]
+
+
+def test_duration_features_keep_nulls_and_skip_unseen_values(spark):
+    row = ("yellow", "1", 5, 7, 1, "1", 2, 3.5, 8, 2, 0, 1, 12.0)
+    gaps = [tuple(None if i == at else v for i, v in enumerate(row)) for at in (0, 1, 2, 4, 5, 6, 7)]
+    types = "string, string, int, int, int, string, int, double, int, int, int, int, double".split(", ")
+    schema = ", ".join(f"{c} {t}" for c, t in zip(duration.DATASET_COLUMNS, types))
+    rows = spark.createDataFrame([row, row, *gaps], schema)
+    model = duration.fit_features(rows, rows)
+    assert model.transform(rows).count() == 9
+    unseen = spark.createDataFrame([("purple", *row[1:]), row], schema)
+    assert [r.taxi_type for r in model.transform(unseen).collect()] == ["yellow"]
+
+
+def test_category_index_describes_the_saved_mapping(spark, small_dir):
+    saved = duration.fit_duration_models(spark, small_dir, names=()).features().stages[0]
+    expected = {(c, v): i for c, labels in zip(duration.CATEGORIES, saved.labelsArray) for i, v in enumerate(labels)}
+    got = {(r.column_name, r.value): r.category_index for r in duration.category_index_job(spark, small_dir).collect()}
+    assert got == expected
+
+
+def test_stored_classifier_scores_every_flight_again(spark, small_dir):
+    first = delay_model.score_flights_with_stored_model_job(spark, small_dir)
+    path = model_dir(spark, small_dir, "delay_classifier")
+    again = delay_model.score_flight_history(path, first.select("label", *MODEL_FEATURES))
+    assert first.count() == delay_model.model_input_of(spark, small_dir).count() > 0
+    assert first.select(*again.columns).exceptAll(again).isEmpty()

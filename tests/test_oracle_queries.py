@@ -95,6 +95,8 @@ CASES = [
     (telemetry.device_current_state_job, streams_sql.DEVICE_CURRENT_STATE_SQL),
     (telemetry.sensor_peaks_job, streams_sql.SENSOR_PEAKS_SQL),
     (telemetry.device_stats_job, streams_sql.DEVICE_STATS_SQL),
+    (telemetry.sensor_anomalies_job, streams_sql.SENSOR_ANOMALIES_SQL),
+    (taxi_batch.prepare_valid_trips_job, taxi_sql.VALID_TRIPS_SQL),
     (duration.build_duration_dataset_job, duration_sql.BUILD_DURATION_DATASET_SQL),
     (duration.weekend_rush_crosstab_job, duration_sql.WEEKEND_RUSH_CROSSTAB_SQL),
     (duration.unknown_location_violations_job, duration_sql.UNKNOWN_LOCATION_VIOLATIONS_SQL),

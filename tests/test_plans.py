@@ -69,3 +69,16 @@ def test_lookups_above_the_bound_are_not_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_incident_messages_lose_nothing(spark, odd_dir):
+    report = incidents.incident_messages_round_trip_job(spark, odd_dir).collect()
+    assert len(report) == 30
+    assert all(r.curated_values == r.decoded_values and r.differing_values == 0 for r in report)
+
+
+def test_compare_fields_counts_unpaired_rows(spark):
+    left = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), ("c", "")], "k string, v string")
+    right = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None), ("c", None)], "k string, v string")
+    got = {r.field: tuple(r)[1:] for r in incidents.compare_fields(left, right, "k").collect()}
+    assert got == {"k": (4, 4, 0), "v": (3, 2, 2)}

@@ -139,3 +139,11 @@ SENSOR_PEAKS_SQL = over_readings(
 DEVICE_STATS_SQL = over_readings(
     "SELECT device_id, count(*) AS reading_count, avg(temperature) AS avg_temperature FROM readings GROUP BY 1"
 )
+SENSOR_ANOMALIES_SQL = over_readings(
+    """SELECT sequence_number, measure, device_id, telemetry_ts, value, device_median, median_deviation
+FROM (SELECT *, median(abs(value - device_median)) OVER (PARTITION BY device_id, measure) AS median_deviation
+  FROM (SELECT *, median(value) OVER (PARTITION BY device_id, measure) AS device_median
+    FROM (SELECT sequence_number, device_id, telemetry_ts, unnest(['temperature', 'humidity', 'pressure']) AS measure,
+        unnest([temperature, humidity, pressure]) AS value FROM readings) WHERE value IS NOT NULL))
+WHERE median_deviation > 0 AND abs(value - device_median) > 6 * median_deviation"""
+)

@@ -239,3 +239,12 @@ UNION ALL
 SELECT list_name AS table_name, count(*) AS row_count FROM code_lists
 WHERE list_name IN ('taxi_vendor', 'payment_type', 'rate_code', 'trip_type', 'trip_month', 'carrier')
 GROUP BY list_name"""
+
+VALID_TRIPS_SQL = """SELECT dropoff_time_long, trip_distance, pickup_location_id AS pickup_locn_id,
+  dropoff_location_id AS dropoff_locn_id, rate_code_id, store_and_fwd_flag, payment_type, fare_amount AS fare, extra,
+  dropoff_time_long - pickup_time_long AS duration, hour(pickup_datetime) AS pickup_hour,
+  dayofweek(pickup_datetime) + 1 AS pickup_day, day(pickup_datetime) AS pickup_day_month,
+  minute(pickup_datetime) AS pickup_minute, week(pickup_datetime) AS week_of_year, month(pickup_datetime) AS pickup_month
+FROM (SELECT *, CAST(floor(epoch(pickup_datetime)) AS BIGINT) AS pickup_time_long,
+  CAST(floor(epoch(dropoff_datetime)) AS BIGINT) AS dropoff_time_long FROM yellow_trips)
+WHERE fare_amount > 0 AND fare_amount < 5000 AND dropoff_time_long > pickup_time_long"""

@@ -59,6 +59,12 @@ def run_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/tidewater/{app}/{tag}/{name}"
 
 
+def model_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where model ``name`` over the tables in ``source_dir`` is stored, the same in every application."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tidewater/models/{tag}/{name}"
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
