@@ -72,6 +72,7 @@ CASES = [
     (books.evolve_book_schema_job, books_sql.EVOLVE_BOOK_SCHEMA_SQL),
     (books.top_priced_books_job, books_sql.TOP_PRICED_BOOKS_SQL),
     (books.book_price_stats_job, books_sql.BOOK_PRICE_STATS_SQL),
+    (books.copy_book_table_job, books_sql.COPY_BOOK_TABLE_SQL),
     (books.stream_book_upserts_job, books_sql.STREAM_BOOK_UPSERTS_SQL),
     (books.stream_book_change_feed_job, books_sql.STREAM_BOOK_CHANGE_FEED_SQL),
     (flights.clean_weather_job, flights_sql.CLEAN_WEATHER_SQL),
@@ -116,3 +117,9 @@ SMALL = [c for c in CASES if c[0] in (taxi.top_routes_job, incidents.curate_inci
 @pytest.mark.parametrize("job,sql", SMALL, ids=[job.__name__ for job, _ in SMALL])
 def test_job_matches_sql_on_smallest_scale(spark, small_dir, small_duck, job, sql):
     assert_same(job(spark, small_dir), small_duck, sql)
+
+
+def test_copying_books_again_changes_nothing(spark, odd_dir, odd_duck):
+    books.copy_book_table_job(spark, odd_dir)
+    assert_same(books.copy_book_table_job(spark, odd_dir), odd_duck, books_sql.COPY_BOOK_TABLE_SQL)
+    assert spark.table("book_copies.same_layout").columns == books.source(spark, odd_dir, "books").columns

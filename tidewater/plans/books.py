@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import changes
 from tidewater.operators.aggregate import top_k
 from tidewater.plans.common import output_path, source
+from tidewater.sources.catalog import copy_table, register_table
 from tidewater.sources.jdbc import read_jdbc_partitioned
 from tidewater.streaming.sinks import KeyedStore, append_parquet, run_to_store
 from tidewater.streaming.sources import stream_table
@@ -229,6 +230,23 @@ def evolve_book_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).select(*grown.columns)
 
 
+COPY_SCHEMA = (
+    "book_id string, book_name string, book_author string, ttl_seconds int, "
+    "book_pub_year int, book_price float, written_at timestamp"
+)
+
+
+def copy_book_table_job(spark: SparkSession, source_dir: str, database: str = "book_copies") -> DataFrame:
+    """Copy the books into a table with another column order, replacing its rows, and into a new table."""
+    books = source(spark, source_dir, "books")
+    path = output_path(spark, source_dir, "books_reordered")
+    reordered = register_table(spark, database, "reordered", path, schema=COPY_SCHEMA)
+    copy_table(books, reordered, overwrite=True)
+    spark.sql(f"DROP TABLE IF EXISTS {database}.same_layout")
+    copy_table(books, f"{database}.same_layout", _version_path(spark, source_dir, "books_copied"))
+    return spark.read.schema(COPY_SCHEMA).parquet(path)
+
+
 def top_priced_books_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_priced_books(source(spark, source_dir, "books"))
 

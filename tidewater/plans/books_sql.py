@@ -80,3 +80,5 @@ FROM book_changes WHERE change_type IN ('upsert', 'insert') AND book_id IS NOT N
 QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY changed_at DESC, change_id DESC) = 1"""
 
 STREAM_BOOK_CHANGE_FEED_SQL = """SELECT DISTINCT change_id, book_id, change_type, book_price, changed_at FROM book_changes"""
+
+COPY_BOOK_TABLE_SQL = """SELECT book_id, book_name, book_author, ttl_seconds, book_pub_year, book_price, written_at FROM books"""

@@ -10,13 +10,17 @@ def _quote(name: str) -> str:
 
 
 def register_table(
-    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet"
+    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet", schema: str | None = None
 ) -> str:
-    """(Re)create ``database.name`` as an external table over the files at ``path``."""
+    """(Re)create ``database.name`` as an external table over the files at ``path``.
+
+    With a declared ``schema`` the folder may still be empty.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{database}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-    spark.sql(f"CREATE TABLE {_quote(full)} USING {fmt} LOCATION '{path}'")
+    columns = f"({schema}) " if schema else ""
+    spark.sql(f"CREATE TABLE {_quote(full)} {columns}USING {fmt} LOCATION '{path}'")
     return full
 
 
@@ -83,12 +87,14 @@ def register_text_table(spark: SparkSession, database: str, name: str, path: str
     return full
 
 
-def copy_table(df: DataFrame, target: str, path: str | None = None) -> None:
-    """Copy rows into an existing table (by column position, as INSERT does) or into a
-    new table with the rows' schema."""
+def copy_table(df: DataFrame, target: str, path: str | None = None, overwrite: bool = False) -> None:
+    """Copy rows into an existing table by column name, or into a new table with the rows' schema.
+
+    ``overwrite`` replaces the rows of an existing table instead of adding to them.
+    """
     spark = df.sparkSession
     if spark.catalog.tableExists(target):
-        df.write.insertInto(target)
+        df.select(*spark.table(target).columns).write.insertInto(target, overwrite=overwrite)
     elif path:
         df.write.option("path", path).saveAsTable(target)
     else:
