@@ -94,6 +94,30 @@ def test_shards_are_even_and_keep_copies_together(docs, texts):
     assert len({r.shard for r in rows if r.doc_id in copies}) == 1
 
 
+def _shards_by_text(spark, texts: list[str], shards: int) -> dict[str, Counter]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    held: dict[str, Counter] = {}
+    sizes = Counter()
+    for row in sharding.assign_shards(docs, shards=shards).collect():
+        held.setdefault(texts[row.doc_id], Counter())[row.shard] += 1
+        sizes[row.shard] += 1
+    assert sum(sizes.values()) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+    return held
+
+
+def test_a_third_of_all_rows_fills_as_few_shards_as_possible(spark):
+    held = _shards_by_text(spark, ["same"] * 1400 + [f"pair {i // 2}" for i in range(600)] + [f"single {i}" for i in range(2200)], 40)
+    assert len(held.pop("same")) == 14
+    assert all(len(shards) == 1 for shards in held.values())
+
+
+def test_copies_stay_together_when_every_text_has_one(spark):
+    held = _shards_by_text(spark, [f"pair {i // 2}" for i in range(4040)], 40)
+    assert sum(len(shards) > 1 for shards in held.values()) <= 20
+    held = _shards_by_text(spark, [f"pair {i // 2}" for i in range(2400)], 4)
+    assert all(len(shards) == 1 for shards in held.values())
+
+
 def test_files_inherit_the_nearest_license(spark):
     files = [
         (1, "LICENSE", "Released under the MIT License."),

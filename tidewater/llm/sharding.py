@@ -1,14 +1,17 @@
 """Balanced label propagation: shards of equal row counts that keep linked documents together.
 
-Documents with equal texts are linked. All documents are dealt out evenly first; in every round each
-group moves its members towards the shard that already holds most of them, as far as that
-shard's capacity allows. The rounds work on one row per group and shard, so their cost does
-not depend on how many copies a group has. Documents without links then fill the remaining
-places, which makes the row counts of any two shards differ by one at most.
+Documents with equal texts are linked; a shard is their label. Linked groups get their first
+labels whole: large ones one by one, the many small ones laid end to end over the room that is
+left, so that at most one group is cut at each border between two shards. The members of a cut
+group then move to a shard that has room for all of them, first to the one that already holds
+most, until nothing moves any more. Documents without links fill the remaining places, which
+makes the row counts of any two shards differ by one at most.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,36 +20,87 @@ from tidewater.llm.stored import stored
 from tidewater.session import table_path
 
 SHARDS = 40
-MAX_ROUNDS = 12
+#: Groups with more rows than this part of a shard are placed one by one; there are at most so many per shard.
+LARGE_PART = 50
 _GROUP = ["text_hash", "text_crc32", "size"]
 
 
-def _propagate(placed: DataFrame, capacity: list[int], slices: int, max_rounds: int) -> DataFrame:
-    """Rounds of moves over ``group, shard, n`` rows until nothing moves any more."""
-    for _ in range(max_rounds):
-        load = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        free = F.array(*[F.lit(c - load.get(s, 0)) for s, c in enumerate(capacity)])
-        open_shard = F.get(free, F.col("shard")) > 0
-        group = Window.partitionBy(*_GROUP)
-        best = F.max(F.when(open_shard, F.struct("n", (-F.col("shard")).alias("s")))).over(group)
-        wanted = placed.withColumn("target", -best["s"]).withColumn("moves", open_shard & (F.col("shard") != F.col("target")))
-        movers = wanted.where("moves").withColumn("_slice", F.pmod(F.xxhash64(*_GROUP), F.lit(slices)))
-        queue = Window.partitionBy("target", "_slice").orderBy(F.desc("n"), *_GROUP, "shard")
-        ahead = F.sum("n").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
-        quota = F.floor((F.get(free, F.col("target")) + F.lit(slices - 1) - F.col("_slice")) / slices)
-        admitted = movers.withColumn("in", F.greatest(F.lit(0), F.least(F.col("n"), quota - ahead)))
-        stay = wanted.where(~F.col("moves")).select(*_GROUP, "shard", "n", F.lit(0).alias("in"))
-        left = admitted.select(*_GROUP, "shard", (F.col("n") - F.col("in")).alias("n"), F.lit(0).alias("in"))
-        came = admitted.select(*_GROUP, F.col("target").alias("shard"), F.col("in").alias("n"), "in")
-        after = stay.unionAll(left).unionAll(came).where("n > 0").groupBy(*_GROUP, "shard")
-        placed = stored(after.agg(F.sum("n").alias("n"), F.sum("in").alias("in")))
-        if not placed.agg(F.sum("in")).first()[0]:
-            break
-    return placed.select(*_GROUP, "shard", "n")
+def place_large(sizes: list[int], free: list[int]) -> list[dict[int, int]]:
+    """Rows per shard for each group, largest groups first; takes the places from ``free``.
+
+    A group goes to the tightest shard that holds all of it. One that fits nowhere fills the
+    emptiest shards, so it is spread over as few as possible.
+    """
+    placed = []
+    for left in sizes:
+        places: dict[int, int] = {}
+        while left:
+            fitting = [s for s, n in enumerate(free) if n >= left]
+            shard = min(fitting, key=lambda s: free[s]) if fitting else max(range(len(free)), key=lambda s: free[s])
+            places[shard] = min(left, free[shard])
+            free[shard] -= places[shard]
+            left -= places[shard]
+        placed.append(places)
+    return placed
+
+
+def unite(groups: list[dict[int, int]], free: list[int]) -> None:
+    """Move the members of cut groups together, in place, until nothing moves any more.
+
+    Places that a group leaves are free for the next one.
+    """
+    moved = True
+    while moved:
+        moved = False
+        for places in groups:
+            size = sum(places.values())
+            roomy = [s for s in range(len(free)) if free[s] + places.get(s, 0) >= size]
+            if len(places) > 1 and roomy:
+                target = max(roomy, key=lambda s: (places.get(s, 0), free[s]))
+                for shard, n in places.items():
+                    free[shard] += n
+                free[target] -= size
+                places.clear()
+                places[target] = size
+                moved = True
+
+
+def _lay_out(groups: DataFrame, free: list[int]) -> DataFrame:
+    """``places`` (shard, n) of every group, laid end to end over the shards' shares of the rows."""
+    count, size = groups.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    edges = [0, *(room * size // max(1, sum(free)) for room in accumulate(free))]
+    cut = groups.withColumn("_slice", F.pmod(F.xxhash64(*_GROUP), F.lit(count // SLICE_ROWS + 1)))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy("_slice").agg(F.sum("n").alias("rows"))
+    offsets = offsets.select(F.col("_slice").alias("_at"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    ahead = F.sum("n").over(Window.partitionBy("_slice").orderBy(*_GROUP).rowsBetween(Window.unboundedPreceding, 0))
+    ranges = cut.withColumn("end", ahead).join(offsets, F.col("_slice") == F.col("_at")).withColumn("end", F.col("end") + F.col("offset"))
+    shares = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(a).cast("bigint").alias("a"), F.lit(b).cast("bigint").alias("b")) for s, (a, b) in enumerate(zip(edges, edges[1:]))])
+    places = F.transform(
+        shares,
+        lambda s: F.struct(s["shard"].alias("shard"), (F.least("end", s["b"]) - F.greatest(F.col("end") - F.col("n"), s["a"])).alias("n")),
+    )
+    return ranges.select(*_GROUP, F.filter(places, lambda p: p["n"] > 0).alias("places"))
+
+
+def _settle(linked: DataFrame, capacity: list[int]) -> tuple[DataFrame, list[int]]:
+    """``places`` of every linked group, and the places that they leave free in each shard."""
+    free = list(capacity)
+    is_large = F.col("n") > max(capacity) // LARGE_PART
+    large = sorted(linked.where(is_large).collect(), key=lambda r: (-r["n"], *r))
+    known = list(zip(large, place_large([r["n"] for r in large], free)))
+    laid = stored(_lay_out(linked.where(~is_large), free))
+    for row in laid.select(F.explode("places").alias("p")).groupBy("p.shard").agg(F.sum("p.n").alias("n")).collect():
+        free[row["shard"]] -= row["n"]
+    cut = sorted(laid.where(F.size("places") > 1).collect())
+    known += [(row, {p["shard"]: p["n"] for p in row["places"]}) for row in cut]
+    unite([places for _, places in known], free)
+    rows = [(*[row[c] for c in _GROUP], sorted(places.items())) for row, places in known]
+    return laid.where(F.size("places") == 1).unionAll(linked.sparkSession.createDataFrame(rows, laid.schema)), free
 
 
 def assign_shards(
-    docs: DataFrame, shards: int = SHARDS, max_rounds: int = MAX_ROUNDS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id, size, text_crc32, shard, slot`` for every row; slots count from 0 in each shard.
 
@@ -65,16 +119,10 @@ def assign_shards(
     total = rows.count()
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     order = [id_col, "text_hash", "size"]
-    dealt = number_rows(rows, [], order, "rank", total)
-    placed = dealt.groupBy(*_GROUP, (F.col("rank") % shards).cast("int").alias("shard")).agg(F.count("*").alias("n"))
-    linked = placed.withColumn("all", F.sum("n").over(Window.partitionBy(*_GROUP))).where("all > 1").drop("all")
-    settled = _propagate(stored(linked), capacity, total // (SLICE_ROWS * shards) + 1, max_rounds)
-
-    load = {r["shard"]: r["n"] for r in settled.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    rest = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(c - load.get(s, 0)).cast("bigint").alias("n")) for s, c in enumerate(capacity)])
-    places = settled.groupBy(*[F.col(c).alias(f"_{c}") for c in _GROUP]).agg(
-        F.array_sort(F.collect_list(F.struct("shard", "n"))).alias("places")
-    )
+    linked = stored(rows.groupBy(*_GROUP).agg(F.count("*").alias("n")).where("n > 1"))
+    settled, free = _settle(linked, capacity)
+    rest = F.array(*[F.struct(F.lit(s).alias("shard"), F.lit(n).cast("bigint").alias("n")) for s, n in enumerate(free)])
+    places = settled.select(*[F.col(c).alias(f"_{c}") for c in _GROUP], "places")
     grouped = rows.join(places, [rows[c] == places[f"_{c}"] for c in _GROUP], "left")
     pool = grouped.select(
         *rows.columns, "places", *[F.when(F.col("places").isNotNull(), F.col(c)).alias(f"_{c}") for c in _GROUP]
