@@ -140,6 +140,22 @@ def test_page_languages_use_markup_and_address(spark):
     assert not rows[9].accepted and not rows[10].accepted
 
 
+def test_all_documents_and_pages_get_a_language(spark, small_dir):
+    rows = language_id.languages_job(spark, small_dir).collect()
+    for table, key in (("documents", "doc_id"), ("pages", "page_id")):
+        ids = [r[key] for r in rows if r.table == table]
+        assert sorted(ids) == sorted(r[0] for r in spark.read.parquet(f"{small_dir}/{table}.parquet").select(key).collect())
+    assert sum(r.accepted for r in rows if r.table == "pages") > 0
+
+
+def test_pages_with_hidden_markup_language(spark, small_dir):
+    pages = language_id.page_evidence(spark.read.parquet(f"{small_dir}/pages.parquet"))
+    hidden = pages.withColumn("label", F.when(F.col("page_id") % 2 == 0, F.col("declared")))
+    found = language_id.identify_languages(hidden, "page_id", "text", "label", "host", "suffix").join(pages, "page_id")
+    held_out = found.where("page_id % 2 = 1 AND declared IS NOT NULL")
+    assert held_out.where("language = declared").count() >= 0.9 * held_out.count()
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")

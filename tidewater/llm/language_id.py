@@ -176,11 +176,11 @@ def identify_languages(
 def page_evidence(pages: DataFrame) -> DataFrame:
     """``page_id, text, declared, host, suffix`` of raw web pages (``page_id, url, html``)."""
     body = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
-    host = F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1)
+    host = F.lower(F.regexp_extract("url", r"(?i)^[a-z]+://([^/:?#]+)", 1))
     return pages.select(
         "page_id",
         body.alias("text"),
-        F.nullif(F.regexp_extract("html", r"""<html[^>]*\slang=["']?([A-Za-z]{2})""", 1), F.lit("")).alias("declared"),
+        F.nullif(F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\slang=["']?([a-z]{2})""", 1)), F.lit("")).alias("declared"),
         F.nullif(host, F.lit("")).alias("host"),
         F.nullif(F.regexp_extract(host, r"\.([a-z]+)$", 1), F.lit("")).alias("suffix"),
     )
@@ -192,5 +192,13 @@ def page_languages(pages: DataFrame) -> DataFrame:
 
 
 def languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Languages of all documents; a document's source takes the place of its host."""
-    return identify_languages(spark.read.parquet(table_path(source_dir, "documents")))
+    """Languages of all documents and all raw web pages; ``table`` tells them apart.
+
+    Documents have no address: their source takes the place of the host, and their label that
+    of the declared language. A row has either a ``doc_id`` or a ``page_id``.
+    """
+    documents = identify_languages(spark.read.parquet(table_path(source_dir, "documents")))
+    pages = page_languages(spark.read.parquet(table_path(source_dir, "pages")))
+    return documents.withColumn("table", F.lit("documents")).unionByName(
+        pages.withColumn("table", F.lit("pages")), allowMissingColumns=True
+    )
