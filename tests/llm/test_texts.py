@@ -120,6 +120,22 @@ def test_personal_data_spans_and_redaction(docs):
     assert rows[0].clean is None and rows[3].clean == TEXTS[3]
 
 
+def test_passwords_of_any_form_are_secrets(spark):
+    # All passwords and keys here are made up for the test.
+    texts = {
+        'password = "hunter2!" # old': 'password = "<secret>" # old',
+        '{"pwd": "correct horse", "n": 1}': '{"pwd": "<secret>", "n": 1}',
+        "DB_PASSWD=swordfish, then go on": "DB_PASSWD=<secret>, then go on",
+        "api_key: 'k-9'": "api_key: '<secret>'",
+        "the password is not written here": "the password is not written here",
+        "see path/to-some/file-2020-name/x for n = 12": "see path/to-some/file-2020-name/x for n = 12",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = personal_data.find_personal_data(docs, keep=("text",))
+    clean = {r.text: r.clean for r in found.withColumn("clean", personal_data.redact(F.col("text"), F.col("spans"))).collect()}
+    assert clean == texts
+
+
 def test_languages_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     hidden = docs.withColumn("label", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))

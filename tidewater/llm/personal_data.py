@@ -2,8 +2,8 @@
 
 Four kinds are defined by format alone: e-mail addresses, IP addresses, payment cards and
 phone numbers. Secrets (passwords, tokens, access keys) have no fixed format, so several weak
-labelers vote on every code-like string: its shape, a gazetteer of names that secrets go by,
-and the signs around it. Expectation-maximisation over the counted vote patterns estimates
+labelers vote on every code-like string and on every value assigned to a name that secrets go
+by: its shape, a gazetteer of such names, and the signs around it. Expectation-maximisation over the counted vote patterns estimates
 how reliable each labeler is, and a logistic span classifier is trained on the resulting
 probabilities. Everything that touches texts or spans is a DataFrame expression.
 """
@@ -34,6 +34,13 @@ SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apik
 #: Leading letters that providers give their access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk-", "xoxb-")
 
+_NAMED = rf"""(?i:{"|".join(SECRET_NAMES)})["']?\s{{0,4}}[=:>]{{1,3}}\s{{0,4}}"""
+# A quoted value ends at its closing quote, any other at white space or a quote, without the punctuation after it.
+_ASSIGNED = (
+    rf"""(?<=[=:>\s"'])(?:(?<={_NAMED}")(?:\\.|[^"\\\n])++(?=")|(?<={_NAMED}')(?:\\.|[^'\\\n])++(?=')"""
+    rf"""|(?<={_NAMED}["']?)[^\s"'=:>](?:[^\s"']*[^\s"'.,;:)\]}}])?)"""
+)
+
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -99,20 +106,35 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def code_spans(text: Column) -> Column:
-    """Code-like strings: 16 characters or more with a digit and a letter among them."""
-    spans = F.filter(_matches(text, _CODE), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
-    return F.when(text.rlike("[0-9]"), spans).otherwise(F.array().cast(_SPAN))
+def _is_code(value: Column) -> Column:
+    return value.rlike("^[A-Za-z0-9_+/-]{16,}$") & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+
+def secret_candidates(text: Column) -> Column:
+    """Strings that may be secrets.
+
+    Values of any length and characters that are assigned to one of the names in
+    ``SECRET_NAMES``, and code-like strings: 16 characters or more with a digit and a letter.
+    """
+    named = F.filter(
+        _matches(text, f"{_ASSIGNED}|{_CODE}"), lambda s: _is_code(s["value"]) | s["before"].rlike(f"{_NAMED}[\"']?$")
+    )
+    codes = F.filter(_matches(text, _CODE), lambda s: _is_code(s["value"]))
+    return F.when(text.rlike(_NAMED), named).when(text.rlike("[0-9]"), codes).otherwise(F.array().cast(_SPAN))
 
 
 def votes(value: Column, before: Column) -> list[Column]:
-    """Each labeler's vote on a code-like string: 1 secret, 0 harmless, -1 no opinion."""
+    """Each labeler's vote on a candidate: 1 secret, 0 harmless, -1 no opinion.
+
+    Shape and mixture judge code-like strings only; a password may look like any word.
+    """
     names = "|".join(SECRET_NAMES)
     prefixes = "|".join(KEY_PREFIXES)
-    shape = F.when(value.rlike("^[0-9a-f]+$|^[0-9A-Z]+$"), 1).when(value.rlike("[/-].*[/-]|^[A-Za-z]+[0-9]{1,4}$"), 0)
+    is_code = _is_code(value)
+    shape = F.when(~is_code, -1).when(value.rlike("^[0-9a-f]+$|^[0-9A-Z]+$"), 1).when(value.rlike("[/-].*[/-]|^[A-Za-z]+[0-9]{1,4}$"), 0)
     gazetteer = F.when(before.rlike(rf"(?i)(?:{names})\W*$") | value.rlike(f"^(?:{prefixes})"), 1)
-    context = F.when(before.rlike("[=:]\\s*[\"']?$"), 1).when(before.rlike("[/.@]$"), 0)
-    mixture = F.when(F.length(_digits(value)) * 6 >= F.length(value), 1).otherwise(0)
+    context = F.when(before.rlike("[=:]>?\\s*[\"']?$"), 1).when(before.rlike("[/.@]$"), 0)
+    mixture = F.when(~is_code, -1).when(F.length(_digits(value)) * 6 >= F.length(value), 1).otherwise(0)
     return [F.coalesce(v, F.lit(-1)) for v in (shape, gazetteer, context, mixture)]
 
 
@@ -155,7 +177,7 @@ def train_span_classifier(docs: DataFrame, text_col: str = "text") -> list[float
     few hundred weighted rows at most, however large the corpus. None without any candidate.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = docs.select(F.explode(code_spans(text)).alias("s")).select("s.value", "s.before")
+    spans = docs.select(F.explode(secret_candidates(text)).alias("s")).select("s.value", "s.before")
     counted = (
         spans.select(
             F.array(*votes(F.col("value"), F.col("before"))).alias("votes"),
@@ -202,7 +224,7 @@ def find_personal_data(
                 score = score + F.lit(weight) * feature
             return score > 0
 
-        kinds["secret"] = F.filter(code_spans(text), is_secret)
+        kinds["secret"] = F.filter(secret_candidates(text), is_secret)
 
     def tagged(kind: str) -> Column:
         named = (F.lit(kind).alias("kind"), "start", "end")
