@@ -138,6 +138,20 @@ def test_files_inherit_the_nearest_license(spark):
     }
 
 
+def test_whole_license_texts_and_headers(spark):
+    texts = dict(licenses.full_texts())
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Author\n\n{text}", name) for name, text in texts.items()]
+    files += [(f"{name}/src/code.c", "int x;", name) for name in texts]
+    header = "/*\n * Copyright 2020 A. Author\n *\n * " + texts["BSD-2-Clause"].replace("\n", "\n * ") + "\n */\nint x;"
+    files += [
+        ("MIT/src/own.c", header, "BSD-2-Clause"),
+        ("MIT/closed/LICENSE", "All rights reserved. You may not copy, change or pass on any part of the program.", "unknown"),
+        ("MIT/closed/code.c", "int x;", "unknown"),
+    ]
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, *f[:2]) for i, f in enumerate(files)], "doc_id int, path string, text string"))
+    assert {r.path: r.license for r in rows.collect()} == {path: name for path, _, name in files}
+
+
 def test_empty_corpora(docs):
     none = docs.limit(0)
     assert ngram_join.similar_text_components(none).count() == 0

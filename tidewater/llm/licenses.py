@@ -1,20 +1,44 @@
 """License scan of a source tree.
 
-Passages that speak of a licence are compared with the known notices by the cosine of their
-sparse TF-IDF vectors. Each distinct passage is scored once, however many files carry it. A
-file without a notice of its own inherits the licence of the nearest directory above it that
-holds a licence file.
+The whole text of licence files and the whole header comment of all files are compared with
+full licence texts and notices by the cosine of their sparse TF-IDF vectors. Where these match
+nothing, single lines that speak of a licence are compared. Each distinct passage is scored
+once, however many files carry it. A file without a notice of its own inherits the licence of
+the nearest directory above it that holds a licence file, even an unknown one.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.stored import stored
 
-#: Opening words of common licence notices. A licence may have several.
-TEMPLATES = (
+_GNU_NOTICE = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation, either version {2} of the License, or (at your option) any later version. "
+    "This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. "
+    "You should have received a copy of the GNU {1} along with this {0}. If not, see <https://www.gnu.org/licenses/>."
+)
+#: Common licence notices and their opening words. A licence may have several.
+NOTICES = (
+    ("AGPL-3.0", _GNU_NOTICE.format("program", "Affero General Public License", "3")),
+    ("GPL-2.0", _GNU_NOTICE.format("program", "General Public License", "2")),
+    ("GPL-3.0", _GNU_NOTICE.format("program", "General Public License", "3")),
+    ("LGPL-2.1", _GNU_NOTICE.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU_NOTICE.format("library", "Lesser General Public License", "3")),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+        "applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+        "governing permissions and limitations under the License.",
+    ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -27,8 +51,31 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
+_NETWORK_CLAUSE = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently
+offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding
+Source of your version by providing access to the Corresponding Source from a network server at no charge.
+"""
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Names and full texts of the known licences.
+
+    The AGPL is the GPL under another name with another section 13, and is derived from it.
+    """
+    texts = {p.stem: p.read_text() for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+    affero = re.sub(r"(?s)13\. Use with the GNU Affero.*?(?=14\. Revised)", lambda _: _NETWORK_CLAUSE, texts["GPL-3.0"])
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU General Public", "GNU Affero General Public", affero)
+    return list(texts.items())
+
+
 MIN_COSINE = 0.5
+#: Whole texts share many common words, so they have to be closer than single lines.
+MIN_TEXT_COSINE = 0.75
+UNKNOWN = "unknown"
 _MARKER = r"(?i)licen[cs]e|permission is hereby granted|redistribution and use"
+_HEADER = r"""\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"{3}(?s:.*?)\"{3}|(?:#|//|--|;|%)[^\n]*+))++"""
+_TERMS_FILE = r"(?i)^(licen[cs]e|copying)(\.[a-z]+)?$"
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
@@ -39,8 +86,9 @@ def _terms(text: Column) -> Column:
 def score_passages(passages: DataFrame) -> DataFrame:
     """The best template and its cosine for each row of ``passage, files`` (distinct passages)."""
     spark = passages.sparkSession
+    known_texts = [*NOTICES, *full_texts()]
     templates = spark.createDataFrame(
-        [(number, *template) for number, template in enumerate(TEMPLATES)], "template int, license string, passage string"
+        [(number, *template) for number, template in enumerate(known_texts)], "template int, license string, passage string"
     )
 
     def vectors(df: DataFrame, key: str) -> DataFrame:
@@ -52,11 +100,11 @@ def score_passages(passages: DataFrame) -> DataFrame:
     everywhere = terms.join(words.select("p", "files"), "p").select("term", "files").unionAll(
         known.select("term", F.lit(1).cast("bigint").alias("files"))
     )
-    total = passages.agg(F.coalesce(F.sum("files"), F.lit(0)) + len(TEMPLATES)).first()[0]
+    total = passages.agg(F.coalesce(F.sum("files"), F.lit(0)) + len(known_texts)).first()[0]
     weight = everywhere.groupBy("term").agg((F.log(F.lit(float(total + 1)) / F.sum("files")) + 1).alias("idf"))
 
     def weighted(df: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
-        own = df.join(weight, "term").select(key, "term", (F.col("tf") * F.col("idf")).alias(name))
+        own = df.join(weight, "term").select(key, "term", ((1 + F.log("tf")) * F.col("idf")).alias(name))
         return own, own.groupBy(key).agg(F.sqrt(F.sum(F.col(name) * F.col(name))).alias(f"{name}_norm"))
 
     left, left_norm = weighted(terms, "p", "a")
@@ -85,31 +133,43 @@ def scan_licenses(
     """``id, path, license, cosine, origin, license_dir`` for every row of ``files``.
 
     ``origin`` is ``own`` for a notice in the file, ``inherited`` for the licence file of the
-    nearest directory above, and null where neither exists. With several notices the closest
-    match counts; equal matches go to the later name in the alphabet. A null text has no
+    nearest directory above, and null where neither exists. A whole header or licence file
+    counts before single lines, then the closest match; equal matches go to the later name in
+    the alphabet. A licence file that matches nothing is ``unknown``, and so is what inherits it. A null text has no
     notice, and a null path is in no directory. Repeated rows stay; other columns are left out.
     """
-    own = files.select(
-        F.col(id_col).alias("id"),
-        F.col(path_col).alias("path"),
-        F.regexp_replace(F.coalesce(path_col, F.lit("")), "/?[^/]*$", "").alias("dir"),
-        F.when(
-            F.col(text_col).rlike(_MARKER),
-            F.array_distinct(F.filter(F.split(F.col(text_col), "\n"), lambda line: line.rlike(_MARKER))),
-        ).alias("passages"),
+    text, name = F.col(text_col), F.element_at(F.split(path_col, "/"), -1)
+    header = F.regexp_extract(text, _HEADER, 0)
+    lines = F.when(text.rlike(_MARKER), F.array_distinct(F.filter(F.split(text, "\n"), lambda line: line.rlike(_MARKER))))
+    whole = F.filter(F.array(header, F.when(name.rlike(_LICENSE_FILE), text)), lambda t: t.rlike("[A-Za-z]"))
+
+    def ranked(passages: Column, is_whole: bool) -> Column:
+        found = F.transform(passages, lambda p: F.struct(F.lit(is_whole).alias("whole"), p.alias("passage")))
+        return F.coalesce(found, F.array().cast("array<struct<whole:boolean,passage:string>>"))
+
+    own = stored(
+        files.select(
+            F.col(id_col).alias("id"),
+            F.col(path_col).alias("path"),
+            F.regexp_replace(F.coalesce(path_col, F.lit("")), "/?[^/]*$", "").alias("dir"),
+            F.coalesce(name.rlike(_TERMS_FILE) & text.rlike("\\S"), F.lit(False)).alias("has_terms"),
+            F.concat(ranked(whole, True), ranked(lines, False)).alias("passages"),
+        )
+    )
+    passages = own.select("id", "path", "dir", F.explode("passages").alias("p")).select("id", "path", "dir", "p.*")
+    scored = stored(score_passages(stored(passages.groupBy("passage").agg(F.count("*").alias("files")))))
+
+    close = F.col("cosine") >= F.when(F.col("whole"), F.lit(max(min_cosine, MIN_TEXT_COSINE))).otherwise(F.lit(min_cosine))
+    matched = passages.withColumn("p", F.xxhash64("passage")).join(scored, "p").where(close)
+    unmatched = own.where("has_terms").select(
+        "id", "path", "dir", F.lit(None).cast("boolean").alias("whole"), F.lit(None).cast("double").alias("cosine"), F.lit(UNKNOWN).alias("license")
     )
-    own = stored(own)
-    lines = own.select(F.explode("passages").alias("passage"))
-    scored = stored(score_passages(stored(lines.groupBy("passage").agg(F.count("*").alias("files")))).where(F.col("cosine") >= min_cosine))
-
-    numbered = own.where("passages IS NOT NULL").select("id", "path", "dir", F.explode("passages").alias("passage"))
-    notices = (
-        numbered.withColumn("p", F.xxhash64("passage"))
-        .join(scored, "p")
+    notices = stored(
+        matched.select(*unmatched.columns)
+        .unionAll(unmatched)
         .groupBy("id", "path", "dir")
-        .agg(F.max(F.struct("cosine", "license")).alias("notice"))
+        .agg(F.max(F.struct("whole", "cosine", "license")).alias("notice"))
     )
-    notices = stored(notices)
     is_license_file = F.element_at(F.split("path", "/"), -1).rlike(_LICENSE_FILE)
     holders = notices.where(is_license_file).groupBy("dir").agg(F.max("notice").alias("given"))
 
@@ -119,7 +179,7 @@ def scan_licenses(
     )
     given = stored(given.select(F.col("dir").alias("_dir"), "nearest"))
     mine = notices.select(F.col("id").alias("_id"), F.col("path").alias("_path"), "notice")
-    joined = own.drop("passages").join(
+    joined = own.drop("passages", "has_terms").join(
         mine, own["id"].eqNullSafe(mine["_id"]) & own["path"].eqNullSafe(mine["_path"]), "left"
     ).join(given, (F.col("dir") == F.col("_dir")) & F.col("path").isNotNull(), "left")
     has_own, has_given = F.col("notice").isNotNull(), F.col("nearest").isNotNull()
