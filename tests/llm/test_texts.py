@@ -97,6 +97,13 @@ def test_quality_measurements(docs):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected, row.doc_id
 
 
+def test_scripts_without_case_do_not_shout(spark):
+    texts = ["هذا نص قصير عن البحر والجبل والنهر في بلد بعيد جدا", "A LOUD LINE OF WORDS THAT NOBODY EVER WANTED TO READ TODAY"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    failed = {r.doc_id: r.failures for r in quality_ledger.ledger(quality_ledger.measure(docs)).collect()}
+    assert failed == {0: 0, 1: 1 << list(quality_ledger.RULES).index("shouting")}
+
+
 def test_ablations_count_single_causes(docs):
     entries = quality_ledger.ledger(quality_ledger.measure(docs))
     costs = {r.rule: r for r in quality_ledger.ablations(entries).collect()}

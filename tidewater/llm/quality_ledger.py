@@ -70,7 +70,7 @@ def duplicate_lines(text: Column) -> Column:
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of measurements per document, all taken from its whole text.
 
-    A null text has no words. Ids may repeat or be null; other columns are left out.
+    A null text has no words. Words without case, such as numbers, are not upper case. Ids may repeat or be null; other columns are left out.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     plain = F.translate(text, _SYMBOLS, "")
@@ -80,7 +80,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             F.size(w).alias("n_words"),
             F.length(F.array_join(w, "")).alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: x == F.upper(x))).alias("n_upper_words"),
+            F.size(F.filter(w, lambda x: (x == F.upper(x)) & (x != F.lower(x)))).alias("n_upper_words"),
         ),
     )
     found = docs.select(
