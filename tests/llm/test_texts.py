@@ -86,6 +86,14 @@ def test_benchmark_hits_equal_a_window_scan(spark, pass_bytes):
     assert found.where(decontamination.is_contaminated()).count() == 3
 
 
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 15])
+def test_rows_with_equal_ids_keep_their_own_benchmark_hits(spark, pass_bytes):
+    docs = spark.createDataFrame([(None, "one two x"), (None, "x y three"), (7, "a b"), (7, "a b")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, "one two"), (2, "three"), (3, "four five six")], "item_id int, text string")
+    found = decontamination.find_benchmark_words(docs, benchmark, pass_bytes=pass_bytes).collect()
+    assert sorted((r.doc_id or 0, list(r["items"])) for r in found) == [(0, ["1"]), (0, ["2"]), (7, []), (7, [])]
+
+
 def test_quality_measurements(docs):
     for row in quality_ledger.measure(docs).where("doc_id IS NOT NULL").collect():
         text = TEXTS[row.doc_id] or ""

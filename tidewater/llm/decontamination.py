@@ -10,12 +10,14 @@ word comparison confirms the occurrence. Most document words are never looked at
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.stored import stored
 from tidewater.llm.workers import map_batches
 from tidewater.session import table_path
 
@@ -116,15 +118,18 @@ def merge_ranges(ranges) -> list[int]:
     return flat
 
 
-def _passes(benchmark: DataFrame, id_col: str, text_col: str, pass_bytes: int) -> list[list]:
-    """The benchmark cut into lists of rows that hold about ``pass_bytes`` of text at most."""
+def _passes(benchmark: DataFrame, id_col: str, text_col: str, pass_bytes: int) -> tuple[int, Iterator[list]]:
+    """Number of parts, and the parts: lists of rows with about ``pass_bytes`` of text at most.
+
+    Each part is collected when its turn comes.
+    """
     size = benchmark.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = -(-size // pass_bytes) or 1
     rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col)).where(F.col(text_col).isNotNull())
     if parts == 1:
-        return [rows.collect()]
+        return 1, iter([rows.collect()])
     part = F.pmod(F.xxhash64(text_col), F.lit(2 * parts))
-    return [rows.where(part == p).collect() for p in range(2 * parts)]
+    return 2 * parts, (rows.where(part == p).collect() for p in range(2 * parts))
 
 
 def find_benchmark_words(
@@ -141,13 +146,15 @@ def find_benchmark_words(
 
     ``hits`` lists the merged word ranges covered by benchmark windows (start, end, start,
     ...), ``items`` the ids of the items they belong to, as text; items without an id are
-    searched but not listed. Null and wordless texts have no words and no hits. A benchmark larger than ``pass_bytes`` is searched block by block, and the
-    finds of each document are united; there rows with equal id and word count are taken as
-    repeats of one document and returned once.
+    searched but not listed. Null and wordless texts have no words and no hits. Every row of
+    ``docs`` gives one row. A benchmark larger than ``pass_bytes`` is searched part by part,
+    and the finds of each row are united by a key of its own.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, n_words bigint, hits array<bigint>, items array<string>"
-    narrow = docs.select(id_col, text_col)
+    count, parts = _passes(benchmark, item_col, item_text_col, pass_bytes)
+    narrow = docs.select(F.col(id_col).alias("key"), text_col)
+    if count > 1:
+        narrow = stored(docs.select(F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")).alias("key"), text_col))
+    schema = f"key {narrow.schema['key'].dataType.simpleString()}, n_words bigint, hits array<bigint>, items array<string>"
 
     def scan(part: list) -> DataFrame:
         shared = narrow.sparkSession.sparkContext.broadcast(Benchmark(part, window))
@@ -169,17 +176,17 @@ def find_benchmark_words(
                         pa.array(hits, pa.list_(pa.int64())),
                         pa.array(found, pa.list_(pa.string())),
                     ],
-                    [id_col, "n_words", "hits", "items"],
+                    ["key", "n_words", "hits", "items"],
                 )
 
         return map_batches(narrow, search, schema)
 
-    finds = [scan(part) for part in _passes(benchmark, item_col, item_text_col, pass_bytes)]
-    if len(finds) == 1:
-        return finds[0]
+    if count == 1:
+        return scan(next(parts)).withColumnRenamed("key", id_col)
+    finds = [stored(scan(part)) for part in parts]
     united = (
         reduce(DataFrame.unionAll, finds)
-        .groupBy(id_col, "n_words")
+        .groupBy("key", "n_words")
         .agg(
             F.flatten(F.collect_list("hits")).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -191,7 +198,7 @@ def find_benchmark_words(
             hits = [merge_ranges(zip(h[::2], h[1::2])) for h in batch.column(2).to_pylist()]
             yield batch.set_column(2, "hits", pa.array(hits, pa.list_(pa.int64())))
 
-    return map_batches(united, merge, schema)
+    return map_batches(united, merge, schema).select(F.col("key.id").alias(id_col), "n_words", "hits", "items")
 
 
 def hit_words(hits: str = "hits") -> Column:
