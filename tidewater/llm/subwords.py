@@ -17,10 +17,15 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Encoded pieces kept per worker before the memory starts afresh.
+#: Piece lengths kept per worker before the memory starts afresh.
 MAX_KEPT_PIECES = 1_000_000
+#: Pieces whose ids a worker keeps, and their characters.
+MAX_KEPT_IDS = 250_000
+MAX_KEPT_CHARACTERS = 8 << 20
 #: Text bytes handled at once; larger Arrow batches are worked off in parts of this size.
 BLOCK_BYTES = 16 << 20
+#: The same where all ids are needed, which take several times the text's memory.
+ID_BLOCK_BYTES = 4 << 20
 
 _CUT = "\x01"
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -88,10 +93,11 @@ class PieceLengths:
 
 
 class PieceIds:
-    """Token ids of a byte-level BPE vocabulary given as the JSON text of ``tokenizers``.
+    """Token ids of a BPE vocabulary given as the JSON text of ``tokenizers``.
 
-    Ordinary pieces go through a merge engine built from the same vocabulary; pieces that
-    hold an added token's text go through the tokenizer itself.
+    Ordinary pieces of a byte-level vocabulary go through a merge engine built from the same
+    vocabulary; pieces that hold an added token's text go through the tokenizer itself, and so
+    do all texts if the vocabulary normalizes or splits text in another way.
     """
 
     def __init__(self, spec: str):
@@ -99,6 +105,9 @@ class PieceIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         described = json.loads(spec)
+        self.is_byte_level = _is_byte_level(described)
+        if not self.is_byte_level:
+            return
         self.added = [t["content"] for t in described["added_tokens"]]
         to_byte = _byte_alphabet()
         ranks = {
@@ -113,6 +122,7 @@ class PieceIds:
 
     def _forget(self) -> None:
         self.kept: dict[str, int] = {}
+        self.characters = 0
         self.ids = np.empty(1 << 16, np.uint32)
         self.ends = [0]
 
@@ -123,33 +133,53 @@ class PieceIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
+        if not self.is_byte_level:
+            whole = [self.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
+            return np.array([i for ids in whole for i in ids], np.uint32), np.array([len(ids) for ids in whole], np.int64)
         pieces, per_text = cut(texts)
         coded = pieces.dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.kept) > MAX_KEPT_PIECES:
+        if len(self.kept) > MAX_KEPT_IDS or self.characters > MAX_KEPT_CHARACTERS:
             self._forget()
         fresh: list[int] = []
         base = self.ends[-1]
         for word in words:
             if word not in self.kept:
                 self.kept[word] = len(self.ends) - 1
+                self.characters += len(word)
                 fresh += self._encode(word)
                 self.ends.append(base + len(fresh))
         if base + len(fresh) > len(self.ids):
             self.ids = np.concatenate([self.ids[:base], np.empty(2 * len(fresh) + base, np.uint32)])
         self.ids[base : base + len(fresh)] = fresh
-        known = np.fromiter((self.kept[w] for w in words), np.int64, len(words))
+        known = np.fromiter((self.kept[w] for w in words), np.int32, len(words))
         ends = np.asarray(self.ends, dtype=np.int64)
         starts, sizes = ends[known], ends[known + 1] - ends[known]
         at = np.asarray(coded.indices)
         lengths = sizes[at]
-        offsets = np.cumsum(lengths) - lengths
-        take = np.repeat(starts[at] - offsets, lengths) + np.arange(lengths.sum())
         total = np.concatenate([[0], np.cumsum(lengths)])
+        take = np.repeat((starts[at] - total[:-1]).astype(np.int32), lengths)
+        take += np.arange(total[-1], dtype=np.int32)
         last = np.cumsum(per_text)
         return self.ids[take], total[last] - total[last - per_text]
 
 
+def _is_byte_level(described: dict) -> bool:
+    """Whether the vocabulary leaves text as it is and splits it by the byte-level pattern."""
+    split = described["pre_tokenizer"] or {}
+    model = described["model"]
+    return (
+        described["normalizer"] is None
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space")
+        and not model.get("dropout")
+        and not model.get("ignore_merges")
+        and not model.get("end_of_word_suffix")
+        and not model.get("continuing_subword_prefix")
+    )
+
+
 def _by_bytes(pieces: list[str], most: int = 1 << 17):
     """Consecutive batches of pieces with about ``most`` characters each."""
     batch, size = [], 0
