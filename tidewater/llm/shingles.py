@@ -34,9 +34,12 @@ def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start position of every word in a UTF-8 byte array, with A-Z lower-cased."""
-    visible = ~_SPACE[data]
+def word_hashes(data: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start position of every word in a UTF-8 byte array, with A-Z lower-cased.
+
+    ``space`` tells for each byte value whether it separates words.
+    """
+    visible = ~space[data]
     edge = np.diff(visible, prepend=False, append=False).nonzero()[0]
     starts, ends = edge[::2], edge[1::2]
     powers, inverses = _tables(len(data) + 1)
