@@ -6,7 +6,7 @@ phrase whose two shorter ones were proposed: the proposals themselves and their
 Whenever a phrase of the border turns out to be frequent, longer ones may have been missed, and a
 further pass counts just those, until the border is closed. So the sample only saves time.
 
-Tasks look proposals up in a bit filter of fixed size. Phrases that it lets through by mistake are
+Tasks look proposals up in a bit filter of bounded size. Phrases that it lets through by mistake are
 counted too and do no harm.
 """
 
@@ -17,6 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ from tidewater.llm.workers import map_batches
 
 #: Share of the documents that proposes phrases.
 SAMPLE_SHARE = 1 / 32
-#: Binary logarithm of the bits in a filter (16 MB).
-FILTER_BITS = 27
+#: Bits of a filter for each phrase in it, and the binary logarithm of its bits at most (16 MB).
+BITS_PER_PHRASE = 16
+MOST_FILTER_BITS = 27
 MOST_WORDS = 4
 #: Language of documents that name none.
 UNKNOWN = "und"
@@ -83,35 +85,39 @@ class _Chunk:
         return mix(total) & ~np.uint64(3) | np.uint64(words - 1), self.piece[:count] == self.piece[words - 1 :]
 
 
-def _holds(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def _shifts(bits: int) -> tuple[int, int]:
+    """Where the two numbers of ``bits`` bits begin that stand for a phrase."""
+    return 64 - bits, 64 - 2 * bits
+
+
+def _holds(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """Whether the filter lets each phrase through; it never stops one that was put in."""
+    bits = len(table).bit_length() + 5
     found = np.ones(len(grams), bool)
-    for shift in (64 - FILTER_BITS, 37 - FILTER_BITS):
-        place = grams >> np.uint64(max(shift, 2)) & np.uint64((1 << FILTER_BITS) - 1)
-        found &= (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    for shift in _shifts(bits):
+        place = grams >> np.uint64(shift) & np.uint64((1 << bits) - 1)
+        found &= (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
 
-def _filter(phrases: DataFrame) -> np.ndarray:
-    """The filter of the phrases in column ``gram``, put together by the executors."""
-    places = [F.shiftrightunsigned("gram", max(s, 2)).bitwiseAND((1 << FILTER_BITS) - 1) for s in (64 - FILTER_BITS, 37 - FILTER_BITS)]
+def _filter(phrases: DataFrame) -> Broadcast:
+    """The filter of the phrases in column ``gram``, put together by the executors and sent to all of them."""
+    bits = min(MOST_FILTER_BITS, max(16, (BITS_PER_PHRASE * phrases.count()).bit_length()))
+    places = [F.shiftrightunsigned("gram", shift).bitwiseAND((1 << bits) - 1) for shift in _shifts(bits)]
     each = phrases.select(F.explode(F.array(*places)).alias("place"))
     words = each.groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
-    table = words.toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return bits
+    found = words.toArrow()
+    table = np.zeros(1 << bits - 6, np.uint64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return phrases.sparkSession.sparkContext.broadcast(table)
 
 
-def _count(docs: DataFrame, known: np.ndarray | None, earlier: list[np.ndarray]) -> DataFrame:
+def _count(docs: DataFrame, known: Broadcast | None, earlier: list[Broadcast]) -> DataFrame:
     """``gram, n``: counts of the phrases whose shorter ones are in ``known`` and in no earlier filter.
 
     Without ``known``, all phrases count. Single words count in the first pass only.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((known, earlier))
-
     def candidates(chunk: _Chunk):
-        known, earlier = shared.value
         grams, exists = chunk.grams(1)
         if not earlier:
             yield grams
@@ -119,10 +125,10 @@ def _count(docs: DataFrame, known: np.ndarray | None, earlier: list[np.ndarray])
             shorter = grams
             grams, exists = chunk.grams(words)
             if known is not None:
-                both = _holds(known, shorter)
+                both = _holds(known.value, shorter)
                 exists &= both[: len(grams)] & both[1 : len(grams) + 1]
                 for old in earlier:
-                    both = _holds(old, shorter)
+                    both = _holds(old.value, shorter)
                     exists &= ~(both[: len(grams)] & both[1 : len(grams) + 1])
             yield grams[exists]
 
@@ -150,10 +156,8 @@ def _count(docs: DataFrame, known: np.ndarray | None, earlier: list[np.ndarray])
     return map_batches(docs, count, "gram bigint, n bigint").repartition("gram").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _spelled(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _spelled(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     """``lang, phrase, words, n`` of all phrases that the filter holds, and each language's words in total."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
     def spell(batches):
         for batch in batches:
             totals: dict[str, int] = {}
@@ -169,7 +173,7 @@ def _spelled(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 for words in range(1, MOST_WORDS + 1):
                     grams, exists = chunk.grams(words)
                     at = np.flatnonzero(exists)
-                    at = at[_holds(shared.value, grams[at])]
+                    at = at[_holds(frequent.value, grams[at])]
                     unique, first, counts = np.unique(grams[at], return_index=True, return_counts=True)
                     at = at[first]
                     for gram, start, end, r, n in zip(*(x.tolist() for x in (unique, chunk.starts[at], ends[at + words - 1], run[at], counts))):
@@ -198,7 +202,7 @@ def frequent_phrases(docs: DataFrame, support: int, lang_col: str = "lang", text
     # A phrase must occur twice in the sample, or half as often as its share of the support.
     lowered = max(2, int(support * share / 2))
     known = stored(_count(docs.sample(share, seed=0), None, []).where(F.col("n") >= lowered).select("gram"))
-    filters: list[np.ndarray] = []
+    filters: list[Broadcast] = []
     frequent = None
     while True:
         filters.append(_filter(known))
@@ -208,4 +212,6 @@ def frequent_phrases(docs: DataFrame, support: int, lang_col: str = "lang", text
         if failed.isEmpty():
             break
         known = stored(known.unionAll(failed))
+    for used in filters:
+        used.unpersist()
     return _spelled(docs, _filter(frequent)).where((F.col("n") >= support) | F.col("phrase").isNull())
