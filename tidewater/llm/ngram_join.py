@@ -1,10 +1,12 @@
 """Near-duplicate texts by an n-gram Jaccard join with vertical partitioning.
 
 All word shingles are put in one global order: rare ones first, the frequent ones at the end.
-Two texts can only be similar enough if they share a shingle among the first few of each, so
-only those are shuffled to find candidates. The shingle hashes of candidates are cut into
-fragments of the global order; each fragment counts the overlap of a pair by itself, and the
-partial counts are summed per pair.
+How often they occur is taken from a table of fixed size that adds up hashed shingles over the
+whole corpus; shingles that share a counter only come a little later. Two texts can only be
+similar enough if they share a shingle among the first few of each, so only those are shuffled
+to find candidates. The shingle hashes of candidates are then cut into fragments by ranges of the
+hash; each fragment counts the overlap of a pair by itself, and the partial counts are summed
+per pair.
 
 Large groups of copies never produce all their pairs. Texts with equal shingle sets are one
 node. In each bucket every text is first compared with one hub only, the most typical member.
@@ -29,15 +31,14 @@ from tidewater.llm.workers import map_batches
 from tidewater.operators.joins import fits_broadcast
 from tidewater.session import table_path
 
-#: Fragments of the global order.
+#: Ranges of the hash whose overlaps are counted by themselves.
 FRAGMENTS = 8
-#: Length of the list of frequent shingles. It shapes the order, never the result.
-FREQUENT = 100_000
-#: A shingle in so many texts of one task's block is reported as possibly frequent.
-LOCALLY_FREQUENT = 6
-_BLOCK_SHINGLES = 4_000_000
-#: Buckets of frequent shingles are dealt out over so many groups while their hub is chosen.
-_SALTS = 32
+#: Binary logarithm of the number of shingle counters. It shapes the order, never the result.
+COUNTER_BITS = 22
+#: Texts that one task looks through for a shingle's hub; the texts of larger buckets are dealt out.
+HUB_TEXTS = 20_000
+_BLOCK_SHINGLES = 2_000_000
+_COUNTER_PARTS = 64
 
 
 def _signature(grams: np.ndarray) -> int:
@@ -61,30 +62,14 @@ def _least_difference(a: bytes, b: bytes) -> int:
 
 
 def _profile(docs: DataFrame, words: int, id_type: str) -> DataFrame:
-    """Set size and signature of every text, and rows with locally frequent shingles."""
+    """Set size, signature and sketch of every text, and rows with each task's shingle counters."""
 
     def profile(batches):
         seen: set[int] = set()
         block: list[np.ndarray] = []
         size = 0
 
-        def frequent():
-            grams, counts = np.unique(np.concatenate(block), return_counts=True)
-            many = counts >= LOCALLY_FREQUENT
-            nothing = pa.nulls(int(many.sum()))
-            return pa.RecordBatch.from_arrays(
-                [
-                    nothing.cast(batch.schema.field(0).type),
-                    nothing.cast(pa.int64()),
-                    nothing.cast(pa.int64()),
-                    pa.array(grams[many].view(np.int64)),
-                    pa.array(counts[many]),
-                    nothing.cast(pa.binary()),
-                ],
-                names,
-            )
-
-        names = ["id", "n", "sig", "gram", "texts", "sketch"]
+        counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             sizes, signatures, sketches = [], [], []
             for grams in shingle_sets(batch.column(1), words):
@@ -96,33 +81,60 @@ def _profile(docs: DataFrame, words: int, id_type: str) -> DataFrame:
                     block.append(grams)
                     size += len(grams)
                     if size >= _BLOCK_SHINGLES:
-                        yield frequent()
+                        counters += _counters(block)
                         block, size = [], 0
-            nothing = pa.nulls(len(sizes), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(signatures, pa.int64()),
-                    nothing,
-                    nothing,
                     pa.array(sketches, pa.binary()),
+                    pa.nulls(len(sizes), pa.int32()),
                 ],
                 names,
             )
-        if block:
-            yield frequent()
+        if seen:
+            counters += _counters(block)
+            for part, counts in enumerate(np.split(np.minimum(counters, 65535).astype("<u2"), _COUNTER_PARTS)):
+                nothing = [pa.nulls(1, t) for t in (batch.schema.field(0).type, pa.int64(), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*nothing, pa.array([counts.tobytes()]), pa.array([part], pa.int32())], names)
+
+    names = ["id", "n", "sig", "bits", "part"]
+    return map_batches(docs, profile, f"id {id_type}, n bigint, sig bigint, bits binary, part int")
+
 
-    return map_batches(docs, profile, f"id {id_type}, n bigint, sig bigint, gram bigint, texts bigint, sketch binary")
+def _counters(sets: list[np.ndarray]) -> np.ndarray:
+    """How many of the sets' shingles fall on each counter."""
+    grams = np.concatenate(sets) if sets else np.empty(0, np.uint64)
+    return np.bincount((grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=1 << COUNTER_BITS).astype(np.uint32)
 
 
-def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list) -> DataFrame:
+def _shingle_counts(parts: DataFrame) -> np.ndarray:
+    """The counters ``part, bits`` of all tasks added up, part by part on the executors."""
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), "<u2").astype(np.uint32)
+        for part, counts in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()])], ["part", "bits"])
+
+    total = np.zeros((_COUNTER_PARTS, (1 << COUNTER_BITS) // _COUNTER_PARTS), np.uint32)
+    for row in map_batches(parts.repartition("part"), add, "part int, bits binary").collect():
+        total[row.part] = np.frombuffer(row.bits, np.uint32)
+    return total.ravel()
+
+
+def _leading_shingles(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
     """The first shingles of each set: as many as two similar sets must share one of."""
-    ordered = np.array(sorted((np.int64(g).view(np.uint64), t) for g, t in frequent), dtype=np.uint64).reshape(-1, 2)
-    shared = docs.sparkSession.sparkContext.broadcast(ordered)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    # A counter far above the mean holds a frequent shingle.
+    mean = float(counts.mean())
+    frequent = mean + 5 * mean**0.5 + 5
 
     def lead(batches):
-        known, texts = shared.value[:, 0], shared.value[:, 1]
+        texts = shared.value
         seen: set[int] = set()
         for batch in batches:
             out: list[list[np.ndarray]] = [[] for _ in range(7)]
@@ -133,13 +145,11 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, frequent: list)
                 seen.add(signature)
                 n = len(grams)
                 count = n - (percent * n + 99) // 100 + 1
-                weight = np.zeros(n, np.uint64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                    weight = np.where(known[at] == grams, texts[at], np.uint64(0))
+                weight = texts[grams >> np.uint64(64 - COUNTER_BITS)].astype(np.int64)
                 first = np.argsort(weight, kind="stable")[:count]
-                salt = np.where(weight[first] > 0, signature % _SALTS, -1)
-                typical = 1000 * np.count_nonzero(weight) // n
+                groups = weight[first] // HUB_TEXTS + 1
+                salt = np.where(groups > 1, signature % groups, -1)
+                typical = 1000 * np.count_nonzero(weight > frequent) // n
                 for column, values in zip(out, (grams[first].view(np.int64), signature, n, salt, typical)):
                     column.append(np.broadcast_to(values, count))
                 out[5].append(np.arange(count))
@@ -242,16 +252,14 @@ def similar_text_components(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
     profiles = stored(_profile(docs, words, id_type))
-    frequent = (
-        profiles.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("texts").alias("t")).orderBy(F.desc("t"), "gram").limit(FREQUENT)
-    )
     sets = profiles.where("n IS NOT NULL").select("id", "n", "sig")
     nodes = stored(sets.where("n > 0").groupBy("sig").agg(F.min("id").alias("id")))
 
-    sketches = profiles.where("n > 0").groupBy("sig").agg(F.max("sketch").alias("sketch"))
+    sketches = profiles.where("n > 0").groupBy("sig").agg(F.max("bits").alias("sketch"))
 
     bucket = Window.partitionBy("gram", "salt")
-    rows = _leading_shingles(docs, words, percent, [tuple(r) for r in frequent.collect()])
+    counts = _shingle_counts(profiles.where("part IS NOT NULL").select("part", "bits"))
+    rows = _leading_shingles(docs, words, percent, counts)
     hub = F.max(F.struct("typical", "sig", "n", "place")).over(bucket)
     several = (F.min("sig").over(bucket) != F.max("sig").over(bucket)) | (F.col("salt") >= 0)
     buckets = stored(
