@@ -135,6 +135,19 @@ def test_personal_data_spans_and_redaction(docs):
     assert rows[0].clean is None and rows[3].clean == TEXTS[3]
 
 
+def test_texts_with_very_many_matches(spark):
+    # Invented numbers, and addresses that belong to nobody.
+    numbers = " ".join(str(10 + i % 90) for i in range(200_000))
+    addresses = " ".join(f"a{i}@b.example +1 555 000 {i % 10000:04}" for i in range(10_000))
+    docs = spark.createDataFrame([(1, numbers), (2, addresses)], "doc_id int, text string")
+    found = personal_data.find_personal_data(docs, keep=("text",)).withColumn("clean", personal_data.redact(F.col("text"), F.col("spans")))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert rows[1].spans == [] and rows[1].clean == numbers
+    ends = [(m[0], m.start(), m.end()) for m in re.finditer(r"a[0-9]+@b.example", addresses)]
+    assert [(addresses[s.start : s.end], s.start, s.end) for s in rows[2].spans if s.kind == "email"] == ends
+    assert rows[2].clean == " ".join(["<email> <phone>"] * 10_000)
+
+
 def test_passwords_of_any_form_are_secrets(spark):
     # All passwords and keys here are made up for the test.
     texts = {

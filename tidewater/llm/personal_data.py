@@ -24,7 +24,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Runs are matched possessively from their first character, so very long runs take linear time.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_CARD = r"[0-9](?:[ -]?[0-9])++"
+# Runs with fewer digits can't be cards, and number tables are full of them.
+_CARD = r"[0-9](?:[ -]?[0-9]){15,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _CODE = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -44,31 +45,67 @@ _ASSIGNED = (
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+#: Items that are worked off one after another; longer lists are cut into such parts.
+_PART = 64
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parts(items: Column) -> Column:
+    last = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), F.floor(last / _PART).cast("int")), lambda p: F.slice(items, p * _PART + 1, _PART))
+
+
+def _running(steps: Column, merge) -> Column:
+    """0 and the merged steps up to each one."""
+    return F.aggregate(steps, F.array(F.lit(0)), lambda done, step: F.concat(done, F.array(merge(F.element_at(done, -1), step))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches with their code point ranges and up to 24 characters in front of them."""
+    """All matches with their code point ranges and up to 24 characters in front of them.
+
+    A list that grows is copied at every step, so matches are placed in short parts. Each part
+    starts where the lengths of those before it end.
+    """
     found = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
         F.split(text, pattern, -1).alias("gap"),
     )
-    placed = F.aggregate(
-        F.filter(found, lambda m: m["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
-            F.concat(
-                done["spans"],
-                F.array(
-                    F.struct(
-                        (done["at"] + F.length(m["gap"])).alias("start"),
-                        (done["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"),
-                        m["value"].alias("value"),
-                        F.right(m["gap"], F.lit(24)).alias("before"),
-                    )
-                ),
-            ).alias("spans"),
-        ),
-    )
-    return placed["spans"]
+
+    def width(match: Column) -> Column:
+        return F.length(match["gap"]) + F.length(match["value"])
+
+    def place(part: Column, start: Column) -> Column:
+        placed = F.aggregate(
+            part,
+            F.struct(start.alias("at"), F.array().cast(_SPAN).alias("spans")),
+            lambda done, m: F.struct(
+                (done["at"] + width(m)).alias("at"),
+                F.concat(
+                    done["spans"],
+                    F.array(
+                        F.struct(
+                            (done["at"] + F.length(m["gap"])).alias("start"),
+                            (done["at"] + width(m)).alias("end"),
+                            m["value"].alias("value"),
+                            F.right(m["gap"], F.lit(24)).alias("before"),
+                        )
+                    ),
+                ).alias("spans"),
+            ),
+        )
+        return placed["spans"]
+
+    def place_all(parts: Column) -> Column:
+        widths = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda sum_, m: sum_ + width(m)))
+        starts = F.slice(_running(widths, lambda a, b: a + b), 1, F.size(parts))
+        return F.flatten(F.zip_with(parts, starts, place))
+
+    matches = F.filter(found, lambda m: m["value"].isNotNull())
+    return _with(matches, lambda m: F.when(F.size(m) <= _PART, place(m, F.lit(0))).otherwise(_with(_parts(m), place_all)))
 
 
 def _digits(value: Column) -> Column:
@@ -245,27 +282,39 @@ def redact(text: Column, spans: Column) -> Column:
     Overlapping spans become one gap, named after the span that starts first.
     """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    parts = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= done["at"],
-                F.concat(
-                    done["parts"],
-                    F.array(
-                        F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                        F.concat(F.lit("<"), s["kind"], F.lit(">")),
-                    ),
+
+    def cover(part: Column, start: Column) -> Column:
+        """The text from ``start`` to the end of the part's spans, cut out once, with its gaps."""
+        end = F.array_max(F.transform(part, lambda s: s["end"]))
+
+        def fill(own: Column) -> Column:
+            done = F.aggregate(
+                part,
+                F.struct(start.alias("at"), F.lit("").alias("out")),
+                lambda done, s: F.struct(
+                    F.greatest(done["at"], s["end"]).alias("at"),
+                    F.when(
+                        s["start"] >= done["at"],
+                        F.concat(done["out"], F.substring(own, done["at"] - start + 1, s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">")),
+                    )
+                    .otherwise(done["out"])
+                    .alias("out"),
                 ),
             )
-            .otherwise(done["parts"])
-            .alias("parts"),
-        ),
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, parts).otherwise(text)
+            return done["out"]
+
+        return _with(F.substring(text, start + 1, F.greatest(end - start, F.lit(0))), fill)
+
+    def cover_all(parts: Column) -> Column:
+        ends = F.transform(parts, lambda part: F.array_max(F.transform(part, lambda s: s["end"])))
+
+        def join(starts: Column) -> Column:
+            covered = F.zip_with(parts, F.slice(starts, 1, F.size(parts)), cover)
+            return F.concat(F.array_join(covered, ""), F.substring(text, F.element_at(starts, -1) + 1, F.length(text)))
+
+        return _with(_running(ends, lambda a, b: F.greatest(a, b)), join)
+
+    return F.when(F.size(spans) > 0, _with(_with(ordered, _parts), cover_all)).otherwise(text)
 
 
 def personal_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
