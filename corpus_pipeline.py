@@ -28,8 +28,8 @@ def _row_key() -> Column:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in ``rejected``, usually a small table."""
-    keys = stored(rejected.select(F.col("row_key.doc_id").alias("_id"), F.col("row_key.text_hash").alias("_hash")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    keys = stored(rejected.select(F.col("row_key.doc_id").alias("key_id"), F.col("row_key.text_hash").alias("key_hash")).distinct())
+    same = docs["doc_id"].eqNullSafe(keys["key_id"]) & (F.xxhash64(docs["text"]) == keys["key_hash"])
     return docs.join(keys, same, "left_anti")
 
 
@@ -46,7 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     repeated = stored(groups.where("n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key"))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated.select(F.col("row_key.text_hash").alias("_hash")), F.xxhash64("text") == F.col("_hash"), "left_semi")
+    hashes = repeated.select(F.col("row_key.text_hash").alias("key_hash"))
+    once = kept.join(hashes, F.xxhash64(kept["text"]) == hashes["key_hash"], "left_semi")
     return _without(kept, repeated).unionAll(once.dropDuplicates(["doc_id", "text"]))
 
 
@@ -59,11 +60,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data and secrets by their kind."""
-    found = find_personal_data(docs, keep=tuple(c for c in docs.columns if c != "doc_id"))
-    clean = found.withColumn("text", redact(F.col("text"), F.col("spans")))
+    # One struct holds the other columns, so none of their names can clash.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *[docs[f"`{c}`"] for c in others]).alias("others"))
+    clean = find_personal_data(packed, keep=("text", "others")).withColumn("text", redact(F.col("text"), F.col("spans")))
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
