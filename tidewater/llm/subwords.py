@@ -20,12 +20,12 @@ from tokenizers import Tokenizer
 #: Piece lengths kept per worker before the memory starts afresh.
 MAX_KEPT_PIECES = 1_000_000
 #: Pieces whose ids a worker keeps, and their characters.
-MAX_KEPT_IDS = 250_000
-MAX_KEPT_CHARACTERS = 8 << 20
+MAX_KEPT_IDS = 800_000
+MAX_KEPT_CHARACTERS = 16 << 20
 #: Text bytes handled at once; larger Arrow batches are worked off in parts of this size.
 BLOCK_BYTES = 16 << 20
 #: The same where all ids are needed, which take several times the text's memory.
-ID_BLOCK_BYTES = 4 << 20
+ID_BLOCK_BYTES = 8 << 20
 
 _CUT = "\x01"
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
