@@ -8,6 +8,7 @@ The whole conformance is one projection: no shuffle, and it runs per file split.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -40,6 +41,14 @@ def layout_of(period: Column, layouts: Sequence[Layout]) -> Column:
     return expr
 
 
+def period_layout(file_name: str, layouts: Sequence[Layout]) -> Layout:
+    """The layout of one file, by the ``YYYY-MM`` in its name."""
+    period = re.search(r"\d{4}-\d{2}", file_name)
+    if not period:
+        raise ValueError(f"no year and month in file name {file_name}")
+    return max((lay for lay in layouts if lay.first_period <= period[0]), key=lambda lay: lay.first_period)
+
+
 def conform(
     df: DataFrame,
     period: Column,

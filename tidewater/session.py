@@ -65,6 +65,12 @@ def model_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/tidewater/models/{tag}/{name}"
 
 
+def kept_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where job ``name`` over the tables in ``source_dir`` keeps what later applications go on with."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tidewater/kept/{tag}/{name}"
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,25 +12,39 @@ def _quote(name: str) -> str:
 
 
 def register_table(
-    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet", schema: str | None = None
+    spark: SparkSession,
+    database: str,
+    name: str,
+    path: str,
+    fmt: str = "parquet",
+    schema: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> str:
     """(Re)create ``database.name`` as an external table over the files at ``path``.
 
-    With a declared ``schema`` the folder may still be empty.
+    With a declared ``schema`` the folder may still be empty, and partition columns keep their
+    declared types instead of guessed ones.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{database}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
     columns = f"({schema}) " if schema else ""
-    spark.sql(f"CREATE TABLE {_quote(full)} {columns}USING {fmt} LOCATION '{path}'")
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE {_quote(full)} {columns}USING {fmt} {partitions}LOCATION '{path}'")
     return full
 
 
 def register_partitioned_table(
-    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet"
+    spark: SparkSession,
+    database: str,
+    name: str,
+    path: str,
+    fmt: str = "parquet",
+    schema: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> str:
     """External table over a directory-partitioned folder, with its partitions registered."""
-    full = register_table(spark, database, name, path, fmt)
+    full = register_table(spark, database, name, path, fmt, schema, partition_by)
     recover_partitions(spark, full)
     return full
 
