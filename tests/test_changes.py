@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes
@@ -155,3 +156,10 @@ def test_overwrite_keeps_schema_and_upsert_orders_by_columns(spark):
         changes.overwrite_rows(books_df, books_df.drop("ttl_seconds"))
     newest = changes.upsert_by_key(books_df, ["book_id"], ["book_pub_year"]).collect()
     assert {r.book_id: r.book_pub_year for r in newest}["b1"] == 1951
+
+
+def test_merges_reject_two_rows_for_one_key(spark):
+    books = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    twice = spark.createDataFrame([("a", 3), ("a", 4)], "k string, v int")
+    with pytest.raises(Exception, match="same key"):
+        changes.merge_upsert(books, twice, ["k"]).collect()

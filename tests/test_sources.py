@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import taxi_batch, trip_stream
+from tidewater.plans import incidents, taxi_batch, trip_stream
 from tidewater.plans.common import store_partitioned
 from tidewater.sources import catalog, files, jdbc, sinks, topic
 
@@ -18,7 +19,7 @@ def _rows(spark):
 def test_csv_and_parquet_round_trips(spark, scratch):
     df = _rows(spark)
     sinks.write_csv(df, f"{scratch}/csv")
-    back = files.read_csv(spark, f"{scratch}/csv", df.schema, header=False)
+    back = files.read_stored_csv(spark, f"{scratch}/csv", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     sinks.write_parquet(df, f"{scratch}/pq", files=3)
     assert files.file_layout(spark, f"{scratch}/pq").count() == 3
@@ -191,5 +192,31 @@ def test_a_full_rebuild_leaves_no_old_partitions(spark, scratch):
 
 
 def test_csv_keeps_spaces_at_the_edges_of_values(spark, scratch):
-    sinks.write_csv(spark.createDataFrame([(" a ", 1)], "s string, n int"), f"{scratch}/text")
-    assert spark.read.csv(f"{scratch}/text").first()[0] == " a "
+    rows = spark.createDataFrame([(" a ", 1), ("", 2), (None, 3), ('say "a,b"', None), ("\\", 4)], "s string, n int")
+    sinks.write_csv(rows, f"{scratch}/text")
+    table = catalog.read_table(spark, catalog.register_text_table(spark, "roundtrip_db", "edges_t", f"{scratch}/text", "s string, n int"))
+    for back in (files.read_stored_csv(spark, f"{scratch}/text", rows.schema), table):
+        assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+    with pytest.raises(Exception, match="line break"):
+        sinks.write_csv(spark.createDataFrame([("a\nb",)], "s string"), f"{scratch}/broken")
+
+
+def test_partition_columns_keep_their_declared_types(spark, small_dir):
+    out = incidents.curate_incidents_job(spark, small_dir, "types_db")
+    table = spark.table("types_db.incidents_curated")
+    assert dict(table.dtypes) == dict(out.dtypes) and table.count() == out.count() > 0
+
+
+def test_every_lookup_table_is_counted_even_an_empty_one(spark, scratch, small_dir):
+    zones, codes = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("taxi_zones", "code_lists"))
+    counts = taxi_batch.load_reference_data(spark, zones, codes.where("list_name <> 'trip_type'"), f"{scratch}/ref", "counts_db").collect()
+    assert {r.table_name: r.row_count for r in counts}["trip_type"] == 0
+
+
+def test_runs_of_the_report_job_count_on(spark, scratch):
+    url = jdbc.derby_url(f"{scratch}/audit")
+    assert taxi_batch.next_batch_id(spark, url) == 1
+    taxi_batch._log_step(spark, url, 4, 1, "a step", "completed")
+    assert taxi_batch.next_batch_id(spark, url) == 5
+    with pytest.raises(Exception):
+        taxi_batch.next_batch_id(spark, "jdbc:unknown:x")

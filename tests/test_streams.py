@@ -271,3 +271,9 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, small_dir, scr
         query.awaitTermination()
         counts.append(spark.read.parquet(f"{scratch}/out{place}").count())
     assert counts == [rows.count()] * 2
+
+
+def test_a_second_run_of_a_stream_job_adds_nothing(spark, small_dir):
+    for job in (telemetry.ingest_device_telemetry_job, trip_stream.ingest_trip_messages_job):
+        first = job(spark, small_dir).count()
+        assert job(spark, small_dir).count() == first > 0

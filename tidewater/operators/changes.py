@@ -56,25 +56,39 @@ def _key_match(keys: Sequence[str], prefix: str) -> Column:
     return cond
 
 
+def _single(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, which fail to compute if two of them have the same key."""
+    values = [c for c in rows.columns if c not in keys]
+    grouped = rows.groupBy(*keys).agg(F.any_value(_struct(rows.columns)).alias("__row"), F.count("*").alias("__n"))
+    only = grouped.where(F.when(F.col("__n") == 1, True).otherwise(F.raise_error(F.lit("several change rows have the same key"))))
+    return only.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values]).select(*rows.columns)
+
+
+def _absent(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key the target lacks; only target keys that the rows name are compared."""
+    named = target.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(named, list(keys), "left_anti")
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace every target row whose key is in ``source`` and insert the other source rows.
 
-    ``source`` must hold one row per key. A key held twice by the target is
-    replaced twice, so it stays duplicated; null source values overwrite.
+    Two source rows with one key fail the merge, as it would be open which one wins. A key
+    held twice by the target is replaced twice, so it stays duplicated; null source values
+    overwrite.
 
     Updates are a left join of the table to the changes: adaptive execution can split
     a hot key's table rows across tasks, and turns the join into a broadcast at run
     time when the change set is small, so the table is not shuffled at all. Inserts
-    are the change rows whose key the table lacks (an anti-join against the table's
-    distinct keys).
+    are the change rows whose key the table lacks.
     """
     cols = target.columns
+    source = _single(source.select(*cols), keys)
     marked = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__matched"))
     joined = target.join(marked, _key_match(keys, "__s_"), "left")
     hit = F.col("__matched").isNotNull()
     updated = joined.select(*[F.when(hit, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-    fresh = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return updated.unionByName(fresh.select(*cols))
+    return updated.unionByName(_absent(source, target, keys).select(*cols))
 
 
 def delete_where(target: DataFrame, cond: Column) -> DataFrame:
@@ -138,9 +152,7 @@ def patch_by_key(
         else:
             out.append(F.col(c))
     patched = joined.select(*out)
-    new_keys = reduced.join(
-        target.select(*[F.col(k).alias(f"__p_{k}") for k in keys]).distinct(), [f"__p_{k}" for k in keys], "left_anti"
-    )
+    new_keys = _absent(reduced, target.select(*[F.col(k).alias(f"__p_{k}") for k in keys]), [f"__p_{k}" for k in keys])
     inserted = new_keys.select(
         *[
             F.col(f"__p_{c}").alias(c)
@@ -154,8 +166,7 @@ def patch_by_key(
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows unchanged plus the new rows whose key the target lacks."""
-    fresh = rows.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    return target.unionByName(fresh.select(*target.columns))
+    return target.unionByName(_absent(rows, target, keys).select(*target.columns))
 
 
 def delete_by_keys(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:

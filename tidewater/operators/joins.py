@@ -105,10 +105,12 @@ def era_join(
     era: Column,
     code_alias: str,
     value_aliases: Mapping[str, str],
-    broadcast_dim: bool = True,
+    broadcast_dim: bool | None = None,
 ) -> DataFrame:
     """Left equi-join on ``(era, key text)`` against an ``era_keyed_dimension``.
 
+    The dimension is broadcast if its size allows it, unless ``broadcast_dim`` decides.
+
     ``era`` evaluates to ``'abbreviation'`` for facts coded by abbreviation and to
     ``'code'`` for facts coded by number. Stating both cases as one equality keeps
     the join a hash join instead of a nested loop over a conditional key.
@@ -119,7 +121,7 @@ def era_join(
         F.col("__code").alias(code_alias),
         *[F.col(src).alias(dst) for src, dst in value_aliases.items()],
     )
-    if broadcast_dim:
+    if fits_broadcast(keyed_dim) if broadcast_dim is None else broadcast_dim:
         side = F.broadcast(side)
     cond = (era == F.col(f"__era_{code_alias}")) & (F.col(fact_key) == F.col(f"__key_{code_alias}"))
     return fact.join(side, cond, "left").drop(f"__era_{code_alias}", f"__key_{code_alias}")

@@ -21,6 +21,8 @@ from tidewater.operators.joins import fits_broadcast, lookup_join, role_join
 from tidewater.operators.profile import column_quality, duplicate_audit, invalid_values
 from tidewater.operators.aggregate import top_k
 from tidewater.plans.common import output_path, source
+from tidewater.sources.catalog import read_table, register_text_table
+from tidewater.sources.files import read_stored_csv
 from tidewater.sources.sinks import write_csv, write_libsvm
 
 WEATHER_READINGS = ["wind_speed", "sea_level_pressure", "hourly_precip"]
@@ -227,7 +229,7 @@ def _csv_job(build, name: str, schema_cols: list[str] | None = None):
         rows = build(spark, source_dir)
         path = f"{output_path(spark, source_dir, name)}/{uuid.uuid4().hex}"
         write_csv(rows, path)
-        return spark.read.schema(rows.schema).csv(path)
+        return read_stored_csv(spark, path, rows.schema)
 
     return job
 
@@ -245,11 +247,8 @@ def build_flight_weather_view_job(spark: SparkSession, source_dir: str, database
     view = view_of(spark, source_dir)
     path = f"{output_path(spark, source_dir, 'flight_weather_view')}/{uuid.uuid4().hex}"
     write_csv(view, path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.flight_weather")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in view.schema)
-    spark.sql(f"CREATE TABLE {database}.flight_weather ({ddl}) USING csv LOCATION '{path}'")
-    return spark.table(f"{database}.flight_weather")
+    return read_table(spark, register_text_table(spark, database, "flight_weather", path, ddl))
 
 
 def model_input_of(spark: SparkSession, source_dir: str) -> DataFrame:

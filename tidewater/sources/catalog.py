@@ -98,7 +98,7 @@ def register_text_table(spark: SparkSession, database: str, name: str, path: str
     full = f"{database}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
     spark.sql(
-        f"CREATE TABLE {_quote(full)} ({schema}) USING csv OPTIONS (header 'false', sep '{sep}') LOCATION '{path}'"
+        f"CREATE TABLE {_quote(full)} ({schema}) USING csv OPTIONS (header 'false', sep '{sep}', nullValue '\\\\N', escape '\"') LOCATION '{path}'"
     )
     return full
 

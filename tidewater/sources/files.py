@@ -29,6 +29,11 @@ def read_csv(
     return spark.read.csv(path, schema=schema, sep=sep, header=header, mode="PERMISSIVE")
 
 
+def read_stored_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Headerless text as ``sinks.write_csv`` stores it, with null and empty text apart."""
+    return spark.read.options(nullValue="\\N", escape='"').schema(schema).csv(path)
+
+
 def read_csv_strings(
     spark: SparkSession, path: str | Sequence[str], names: Sequence[str], sep: str = ","
 ) -> DataFrame:

@@ -59,8 +59,15 @@ def write_sized(df: DataFrame, path: str, n_files: int) -> None:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Replace ``path`` with comma-separated text, headerless by default; spaces at the edges of values stay."""
-    out = df.write.mode("overwrite").option("header", str(header).lower())
+    """Replace ``path`` with comma-separated text, headerless by default.
+
+    Null is ``\\N`` and empty text is empty; spaces at the edges of values stay. A row must be one
+    line, so a line break inside a value fails the write (``sources.text`` can hold them).
+    """
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    broken = F.raise_error(F.lit("a value with a line break cannot be written as one line of text"))
+    df = df.withColumns({c: F.when(F.col(c).rlike("[\r\n]"), broken).otherwise(F.col(c)) for c in texts})
+    out = df.write.mode("overwrite").options(header=str(header).lower(), nullValue="\\N", escape='"')
     out.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
