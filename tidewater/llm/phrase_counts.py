@@ -27,6 +27,8 @@ from tidewater.llm.workers import map_batches
 
 #: Share of the documents that proposes phrases.
 SAMPLE_SHARE = 1 / 32
+#: Share of the documents in which the text of frequent phrases is looked up first.
+SPELLED_SHARE = 1 / 16
 #: Bits of a filter for each phrase in it, and the binary logarithm of its bits at most (16 MB).
 BITS_PER_PHRASE = 16
 MOST_FILTER_BITS = 27
@@ -35,7 +37,7 @@ MOST_WORDS = 4
 UNKNOWN = "und"
 
 _CHUNK = 1 << 20
-_KEPT_GRAMS = 4_000_000
+_KEPT_GRAMS = 3_000_000
 _END = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -156,38 +158,38 @@ def _count(docs: DataFrame, known: Broadcast | None, earlier: list[Broadcast]) -
     return map_batches(docs, count, "gram bigint, n bigint").repartition("gram").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _spelled(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``lang, phrase, words, n`` of all phrases that the filter holds, and each language's words in total."""
+def _spelled(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """``gram, lang, phrase, words``: the text of the phrases that the filter holds.
+
+    Rows without a ``gram`` have a language's number of words in ``words``.
+    """
+
     def spell(batches):
         for batch in batches:
             totals: dict[str, int] = {}
-            kept: dict[tuple[str, int], int] = {}
             names: dict[int, tuple[str, str]] = {}
             for data, runs in _chunks(batch.column(1).to_pylist(), batch.column(0).to_pylist()):
                 chunk = _Chunk(data, runs)
                 for (language, _), size in zip(runs, chunk.run_sizes.tolist()):
                     totals[language] = totals.get(language, 0) + size
                 run = np.repeat(np.arange(len(runs)), chunk.run_sizes)
-                codes = np.frombuffer(data, np.uint8)
-                ends = np.flatnonzero(np.diff(_SPACE[codes].astype(np.int8), append=1) == 1) + 1
+                ends = np.flatnonzero(np.diff(_SPACE[np.frombuffer(data, np.uint8)].astype(np.int8), append=1) == 1) + 1
                 for words in range(1, MOST_WORDS + 1):
                     grams, exists = chunk.grams(words)
                     at = np.flatnonzero(exists)
-                    at = at[_holds(frequent.value, grams[at])]
-                    unique, first, counts = np.unique(grams[at], return_index=True, return_counts=True)
+                    at = at[_holds(wanted.value, grams[at])]
+                    unique, first = np.unique(grams[at], return_index=True)
                     at = at[first]
-                    for gram, start, end, r, n in zip(*(x.tolist() for x in (unique, chunk.starts[at], ends[at + words - 1], run[at], counts))):
-                        kept[gram] = kept.get(gram, 0) + n
+                    for gram, start, end, r in zip(*(x.tolist() for x in (unique.view(np.int64), chunk.starts[at], ends[at + words - 1], run[at]))):
                         if gram not in names:
                             names[gram] = (runs[r][0], b" ".join(data[start:end].split()).decode())
-            rows = [(*names[gram], gram % 4 + 1, n) for gram, n in kept.items()]
-            rows += [(language, None, 0, n) for language, n in totals.items()]
-            types = (pa.string(), pa.string(), pa.int32(), pa.int64())
+            rows = [(gram, *name, gram % 4 + 1) for gram, name in names.items()]
+            rows += [(None, language, None, n) for language, n in totals.items()]
+            types = (pa.int64(), pa.string(), pa.string(), pa.int64())
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["lang", "phrase", "words", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["gram", "lang", "phrase", "words"])
 
-    rows = map_batches(docs, spell, "lang string, phrase string, words int, n bigint")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return map_batches(docs, spell, "gram bigint, lang string, phrase string, words bigint")
 
 
 def frequent_phrases(docs: DataFrame, support: int, lang_col: str = "lang", text_col: str = "text", share: float = SAMPLE_SHARE) -> DataFrame:
@@ -196,7 +198,8 @@ def frequent_phrases(docs: DataFrame, support: int, lang_col: str = "lang", text
     Words are separated by spaces and tabs, and phrases end at punctuation and line ends; A-Z are
     lower-cased. Overlapping occurrences count. A row without a phrase has the language's number
     of words. Null texts are empty and null languages are ``und``. ``share`` of the documents
-    propose phrases; it alters the time taken, never the result.
+    propose phrases; it alters the time taken, never the result. Phrases are counted by 62-bit
+    hashes; two of a billion phrases share one with a chance of about one in ten.
     """
     docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     # A phrase must occur twice in the sample, or half as often as its share of the support.
@@ -206,12 +209,19 @@ def frequent_phrases(docs: DataFrame, support: int, lang_col: str = "lang", text
     frequent = None
     while True:
         filters.append(_filter(known))
-        found = stored(_count(docs, filters[-1], filters[:-1]).where(F.col("n") >= support).select("gram"))
+        found = stored(_count(docs, filters[-1], filters[:-1]).where(F.col("n") >= support))
         frequent = found if frequent is None else frequent.unionAll(found)
-        failed = found.where(F.col("gram").bitwiseAND(3) < MOST_WORDS - 1).join(known, "gram", "left_anti")
+        failed = found.where(F.col("gram").bitwiseAND(3) < MOST_WORDS - 1).select("gram").join(known, "gram", "left_anti")
         if failed.isEmpty():
             break
         known = stored(known.unionAll(failed))
     for used in filters:
         used.unpersist()
-    return _spelled(docs, _filter(frequent)).where((F.col("n") >= support) | F.col("phrase").isNull())
+
+    # A small part of the documents holds nearly all frequent phrases; only the others are looked for everywhere.
+    near = stored(_spelled(docs.sample(SPELLED_SHARE, seed=1), _filter(frequent.select("gram"))).where("gram IS NOT NULL").dropDuplicates(["gram"]))
+    rest = stored(_spelled(docs, _filter(stored(frequent.select("gram").join(near, "gram", "left_anti")))))
+    names = near.unionAll(rest.where("gram IS NOT NULL")).dropDuplicates(["gram"])
+    phrases = names.join(frequent, "gram").select("lang", "phrase", F.col("words").cast("int"), "n")
+    totals = rest.where("gram IS NULL").groupBy("lang").agg(F.sum("words").alias("n"))
+    return phrases.unionAll(totals.select("lang", F.lit(None).cast("string"), F.lit(0), "n"))
