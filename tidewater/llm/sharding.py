@@ -1,4 +1,4 @@
-"""Balanced label propagation: shards of equal row counts that keep linked documents together.
+"""Balanced shards: parts with equal row counts that keep linked documents together.
 
 Documents with equal texts are linked; a shard is their label. Linked groups get their first
 labels whole: large ones one by one, the many small ones laid end to end over the room that is
