@@ -137,7 +137,7 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, counts: np.ndar
         texts = shared.value
         seen: set[int] = set()
         for batch in batches:
-            out: list[list[np.ndarray]] = [[] for _ in range(7)]
+            out: list[list[np.ndarray]] = [[] for _ in range(6)]
             for grams in shingle_sets(batch.column(1), words):
                 signature = _signature(grams)
                 if not len(grams) or signature in seen:
@@ -153,14 +153,31 @@ def _leading_shingles(docs: DataFrame, words: int, percent: int, counts: np.ndar
                 for column, values in zip(out, (grams[first].view(np.int64), signature, n, salt, typical)):
                     column.append(np.broadcast_to(values, count))
                 out[5].append(np.arange(count))
-                out[6].append(np.concatenate([[signature], grams[first[:-1]].view(np.int64)]))
             columns = [np.concatenate(c) if c else np.empty(0, np.int64) for c in out]
-            types = (pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.int64())
+            types = (pa.int64(), pa.int64(), *[pa.int32()] * 4)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c).cast(t) for c, t in zip(columns, types)], ["gram", "sig", "n", "salt", "typical", "place", "before"]
+                [pa.array(c).cast(t) for c, t in zip(columns, types)], ["gram", "sig", "n", "salt", "typical", "place"]
             )
 
-    return map_batches(docs, lead, "gram bigint, sig bigint, n int, salt int, typical int, place int, before bigint")
+    return map_batches(docs, lead, "gram bigint, sig bigint, n int, salt int, typical int, place int")
+
+
+def _with_partners(rows: DataFrame, percent: int) -> DataFrame:
+    """The leading shingles, each once per set, without those whose bucket holds no possible partner.
+
+    A set that shares its first shingle with another at ``place`` has only the shingles from there
+    on in common with it, which bounds the size of a similar set. In order of size, one look at the
+    sets before and at the next one tells whether any can be near enough. A bucket that is dealt
+    out over several tasks stays whole, since partners may be elsewhere.
+    """
+    by_size = Window.partitionBy("gram", "salt").orderBy("n", "sig")
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    largest = F.expr(f"(({100 + percent}L * (n - place)) div {percent}) - n")
+    smaller = (F.max(largest).over(before) >= F.col("n")) & (F.min("n").over(before) <= largest)
+    possible = (F.col("salt") >= 0) | smaller | (F.lead("n").over(by_size) <= largest)
+    again = F.lag("sig").over(by_size) == F.col("sig")
+    marked = rows.withColumn("possible", possible).withColumn("again", F.coalesce(again, F.lit(False)))
+    return marked.where("possible AND NOT again").drop("possible", "again")
 
 
 def _close_enough(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -259,14 +276,14 @@ def similar_text_components(
 
     bucket = Window.partitionBy("gram", "salt")
     counts = _shingle_counts(profiles.where("part IS NOT NULL").select("part", "bits"))
-    rows = _leading_shingles(docs, words, percent, counts)
+    rows = _with_partners(_leading_shingles(docs, words, percent, counts), percent)
     hub = F.max(F.struct("typical", "sig", "n", "place")).over(bucket)
     several = (F.min("sig").over(bucket) != F.max("sig").over(bucket)) | (F.col("salt") >= 0)
     buckets = stored(
-        rows.withColumn("hub", hub).withColumn("several", several).where("several").select("gram", "sig", "n", "place", "before", "salt", "hub")
+        rows.withColumn("hub", hub).withColumn("several", several).where("several").select("gram", "sig", "n", "place", "salt", "hub")
     )
     top = buckets.where("salt >= 0").groupBy("gram").agg(F.max("hub").alias("top"))
-    buckets = buckets.join(top, "gram", "left").select("gram", "sig", "n", "place", "before", F.coalesce("top", "hub").alias("hub"))
+    buckets = buckets.join(top, "gram", "left").select("gram", "sig", "n", "place", F.coalesce("top", "hub").alias("hub"))
 
     def plausible(n: Column, place: Column, m: Column, other: Column) -> Column:
         """Whether enough shingles are left after the first common one, at these places."""
@@ -279,6 +296,8 @@ def similar_text_components(
     roots = stored(connected_components(_compare(_close_enough(first.distinct(), sketches, percent), docs, nodes, words).where(linked).select("a", "b")))
 
     members = buckets.join(roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
+    earlier = F.lag("gram").over(Window.partitionBy("sig").orderBy("place"))
+    members = members.withColumn("before", F.coalesce(earlier, "sig"))
     members = stored(members.select("gram", "sig", "n", "place", "before", "root", (F.col("hub.sig") == F.col("sig")).alias("is_hub")))
     main = members.groupBy("gram").agg(
         F.max_by("root", "is_hub").alias("main"), (F.min("root") != F.max("root")).alias("mixed")
