@@ -18,6 +18,7 @@ from tidewater.llm.ngram_join import similar_text_components
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.personal_data import find_personal_data, redact
 from tidewater.llm.stored import stored
+from tidewater.operators.joins import bounded_broadcast
 from tidewater.session import table_path
 
 
@@ -27,8 +28,12 @@ def _row_key() -> Column:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose key is in ``rejected``, usually a small table."""
-    keys = stored(rejected.select(F.col("row_key.doc_id").alias("key_id"), F.col("row_key.text_hash").alias("key_hash")).distinct())
+    """``docs`` without the rows whose key is in ``rejected``.
+
+    Whole texts are only shuffled when there are too many keys to send them to every executor.
+    """
+    keys = rejected.select(F.col("row_key.doc_id").alias("key_id"), F.col("row_key.text_hash").alias("key_hash")).distinct()
+    keys = bounded_broadcast(stored(keys))
     same = docs["doc_id"].eqNullSafe(keys["key_id"]) & (F.xxhash64(docs["text"]) == keys["key_hash"])
     return docs.join(keys, same, "left_anti")
 
