@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import books, telemetry, trip_stream
+from tidewater.plans import books, incidents, telemetry, trip_stream
 from tidewater.streaming.sinks import KeyedStore
 from tidewater.streaming.sources import stream_files, stream_table
 
@@ -160,7 +160,6 @@ def test_running_aggregates_over_many_batches_equal_the_batch_result(spark, scra
 
 
 def test_incident_type_counts_stay_exact_across_a_restart(spark, scratch, small_dir):
-    from tidewater.plans import incidents
 
     raw = spark.read.parquet(f"{small_dir}/incidents.parquet")
     first, second = raw.randomSplit([0.5, 0.5], 7)
@@ -209,7 +208,6 @@ def test_published_trip_messages_decode_back_to_the_trips(spark, small_dir):
 
 
 def test_incident_ingest_resumes_from_its_checkpoint(spark, scratch, small_dir):
-    from tidewater.plans import incidents
     from tidewater.sources.topic import write_topic
 
     curated = incidents.curated(spark, small_dir)
@@ -274,6 +272,12 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, small_dir, scr
 
 
 def test_a_second_run_of_a_stream_job_adds_nothing(spark, small_dir):
-    for job in (telemetry.ingest_device_telemetry_job, trip_stream.ingest_trip_messages_job):
+    jobs = (
+        telemetry.ingest_device_telemetry_job,
+        trip_stream.ingest_trip_messages_job,
+        incidents.ingest_incident_messages_job,
+        books.stream_book_change_feed_job,
+    )
+    for job in jobs:
         first = job(spark, small_dir).count()
         assert job(spark, small_dir).count() == first > 0

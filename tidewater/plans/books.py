@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import changes
 from tidewater.operators.aggregate import top_k
 from tidewater.plans.common import output_path, source
+from tidewater.session import kept_dir
 from tidewater.sources.catalog import copy_table, register_table
 from tidewater.sources.jdbc import read_jdbc_partitioned
 from tidewater.streaming.sinks import KeyedStore, append_parquet, run_to_store
@@ -305,6 +306,7 @@ def stream_book_change_feed(spark: SparkSession, feed_stream: DataFrame, table_p
 
 
 def stream_book_change_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = _version_path(spark, source_dir, "book_change_feed")
+    """Append the changes that are new since the last run to the stored feed."""
+    base = kept_dir(spark, source_dir, "book_change_feed")
     stream = stream_table(spark, source_dir, "book_changes")
     return stream_book_change_feed(spark, stream, f"{base}/table", f"{base}/checkpoint")
