@@ -57,6 +57,21 @@ def test_sized_write_file_count_follows_input_size(spark, scratch):
     assert sinks.sized_file_count(10, 64 * sinks.MIB) == 1
 
 
+def test_sized_write_puts_whole_partitions_together(spark, scratch):
+    sinks.write_sized(spark.range(0, 4000, 1, 8), f"{scratch}/out", 2)
+    by_file = spark.read.parquet(f"{scratch}/out").groupBy("_metadata.file_path")
+    ranges = by_file.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).collect()
+    # Rows that were dealt out one by one would spread over the whole range in both files.
+    assert sorted((r.low, r.high, r.n) for r in ranges) == [(0, 1999, 2000), (2000, 3999, 2000)]
+
+
+def test_sized_write_fills_every_file_despite_empty_partitions(spark, scratch):
+    stored = spark.range(0, 4000, 1, 8).where("id < 500")
+    sinks.write_sized(stored, f"{scratch}/out", 4)
+    assert files.file_layout(spark, f"{scratch}/out").count() == 4
+    assert spark.read.parquet(f"{scratch}/out").distinct().count() == 500
+
+
 def test_jdbc_round_trip_and_partitioned_read(spark, scratch):
     url = jdbc.derby_url(f"{scratch}/db")
     df = spark.createDataFrame(
