@@ -35,6 +35,25 @@ def test_jobs_stay_in_the_jvm(spark, small_dir):
         assert not any(node in plan for node in PYTHON_NODES + LOOP_NODES), plan[:2000]
 
 
+def test_trip_view_shuffles_each_trip_once(spark, small_dir):
+    plan = plan_of(taxi.build_trips_view(spark, small_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # One for the yellow trips and one for the green ones, both by month.
+    assert sum("hashpartitioning(trip_year" in line for line in exchanges) == 2
+    assert not any("trip_distance" in line for line in exchanges)
+
+
+def test_distinct_trips_of_a_month_meet_in_one_task(spark):
+    nan = float("nan")
+    rows = [("2016", "07", v) for v in (0.0, -0.0, None, None, nan, nan, 1.5)] + [("2016", "08", 1.5), (None, None, 1.5)] * 2
+    trips = spark.createDataFrame(rows, "trip_year string, trip_month string, fare double").repartition(3)
+    for parts in (1, 5):
+        out = taxi.distinct_by_month(trips, parts)
+        assert sorted(str((*r[:2], r[2] and abs(r[2]))) for r in out.collect()) == sorted(
+            str((*r[:2], r[2])) for r in [*rows[:1], *rows[2:3], *rows[4:5], *rows[6:9]]
+        )
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     trips = source(spark, small_dir, "yellow_trips").where(F.col("trip_distance") > 5).select("payment_type")
     plan = plan_of(trips)

@@ -25,6 +25,9 @@ from tidewater.operators.joins import era_join, era_keyed_dimension, fits_broadc
 from tidewater.operators.profile import duplicate_audit, summary_stats, value_counts
 from tidewater.operators.aggregate import top_k
 from tidewater.plans.common import output_path, source, store_partitioned
+from tidewater.session import table_path
+from tidewater.sources.files import path_bytes
+from tidewater.sources.sinks import MIB
 
 COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
 
@@ -179,7 +182,22 @@ class Lookups:
         return role_join(fact, self.zones, "location_id", roles, broadcast_dim=self.small_zones)
 
 
-def curate_yellow(canonical: DataFrame, lookups: Lookups) -> DataFrame:
+#: A month of trips is split over one more task for each so many bytes of stored input.
+MONTH_PART_BYTES = 128 * MIB
+
+
+def distinct_by_month(trips: DataFrame, parts: int) -> DataFrame:
+    """Distinct trips, each month's in at most ``parts`` tasks, ready to be written by month.
+
+    One shuffle serves both the comparison and the write. The part of a trip is a hash of all
+    its values, so equal trips meet in one task.
+    """
+    tasks = max(int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16 * parts)
+    dealt = trips.withColumn("__part", F.pmod(F.xxhash64(*trips.columns), F.lit(parts)))
+    return dealt.repartition(tasks, "trip_year", "trip_month", "__part").distinct().drop("__part")
+
+
+def curate_yellow(canonical: DataFrame, lookups: Lookups, distinct=DataFrame.distinct) -> DataFrame:
     """Canonical yellow trips with descriptions and calendar parts, one row per distinct result.
 
     Before 2015 vendor and payment are abbreviations; from 2015 they are numeric
@@ -190,7 +208,7 @@ def curate_yellow(canonical: DataFrame, lookups: Lookups) -> DataFrame:
     before the month, rate and zone lookups and the calendar parts are added: those
     keep every column they receive and add only values determined by it, so
     distinct inputs stay distinct and the result equals deduplicating the finished
-    rows, while the shuffle carries about half as many columns.
+    rows, while the shuffle carries about half as many columns. ``distinct`` does that step.
     """
     era = F.when(F.col("trip_year") < F.lit("2015"), F.lit("abbreviation")).otherwise(F.lit("code"))
     vendors = era_keyed_dimension(lookups.code_list("taxi_vendor"), "code", "abbreviation", ["abbreviation", "description"])
@@ -225,11 +243,11 @@ def curate_yellow(canonical: DataFrame, lookups: Lookups) -> DataFrame:
         else:
             coded.append(F.col(c))
     coded += [F.col("vendor_abbreviation"), F.col("vendor_description"), F.col("payment_type_description")]
-    distinct = out.select(coded).distinct()
+    unique = distinct(out.select(coded))
 
     lookups = lookups.without_copies()
     out = lookups.join_code(
-        distinct, "trip_month", F.col("trip_month").try_cast("int"), {"abbreviation": "month_name_short", "description": "month_name_full"}
+        unique, "trip_month", F.col("trip_month").try_cast("int"), {"abbreviation": "month_name_short", "description": "month_name_full"}
     )
     out = lookups.join_code(out, "rate_code", F.col("rate_code_id"), {"description": "rate_code_description"})
     out = lookups.join_zones(out)
@@ -312,11 +330,15 @@ def build_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
     Green trips are deduplicated as canonical rows (26 columns) before curation:
     with repeated lookup rows removed, curation maps distinct rows to distinct rows,
     so this equals deduplicating the 51-column curated rows at half the shuffle width.
+    Each month lies in few tasks, so the view can be written by month as it is.
     """
     lookups = lookups_of(spark, source_dir)
-    yellow = curate_yellow(canonical_yellow(spark, source_dir), lookups)
-    green = curate_green(canonical_green(spark, source_dir).distinct(), lookups.without_copies())
-    return unify(yellow, green, green_distinct=True)
+    parts = {c: 1 + path_bytes(spark, table_path(source_dir, f"{c}_trips")) // MONTH_PART_BYTES for c in ("yellow", "green")}
+    yellow = curate_yellow(canonical_yellow(spark, source_dir), lookups, lambda t: distinct_by_month(t, parts["yellow"]))
+    green = curate_green(distinct_by_month(canonical_green(spark, source_dir), parts["green"]), lookups.without_copies())
+    view = unify(yellow, green, green_distinct=True)
+    # Lookups too large to broadcast deal the trips out anew.
+    return view if lookups.small_zones and lookups.small_codes else view.hint("rebalance", *VIEW_PARTITIONS)
 
 
 VIEW_PARTITIONS = ["taxi_type", "trip_year", "trip_month"]
@@ -333,7 +355,7 @@ def store_trips_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     view = build_trips_view(spark, source_dir)
     path = f"{output_path(spark, source_dir, 'trips_unified')}/{uuid.uuid4().hex}"
-    view.hint("rebalance", *VIEW_PARTITIONS).write.partitionBy(*VIEW_PARTITIONS).parquet(path)
+    view.write.partitionBy(*VIEW_PARTITIONS).parquet(path)
     _STORED_VIEWS[(spark.sparkContext.applicationId, source_dir)] = (path, view.schema)
     return spark.read.schema(view.schema).parquet(path).select(*UNIFIED_COLUMNS)
 
