@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from tidewater.llm.workers import kept
+
 #: Piece lengths kept per worker before the memory starts afresh.
 MAX_KEPT_PIECES = 1_000_000
 #: Pieces whose ids a worker keeps, and their characters.
@@ -200,15 +202,12 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-_loaded: dict[tuple[type, str], object] = {}
-
-
 def loaded(kind: type, spec: str):
-    """One encoder per worker process and vocabulary, so tasks share encoded pieces."""
+    """One encoder per worker process and vocabulary, so the tasks of a job share encoded pieces."""
     key = (kind, spec)
-    if key not in _loaded:
-        _loaded[key] = kind(spec)
-    return _loaded[key]
+    if key not in kept:
+        kept[key] = kind(spec)
+    return kept[key]
 
 
 def read_vocabulary(path: str) -> str:
