@@ -6,11 +6,12 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm import decontamination, language_id, packing, personal_data, quality_ledger, token_counts
+from tidewater.llm import decontamination, language_id, packing, personal_data, quality_ledger, subwords, token_counts
 
 # Invented texts; the addresses, numbers and keys in them belong to nobody.
 TEXTS = [
@@ -48,6 +49,28 @@ def test_token_counts_equal_the_tokenizer(docs):
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), tokens, tokens > 2048), row.doc_id
 
 
+def test_ids_are_encoded_in_small_parts(monkeypatch):
+    path = _vocabulary("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [*TEXTS[:9], *(f"text {n} of many" for n in range(200))]
+    cut, sizes = subwords.cut, []
+
+    def measured(part):
+        sizes.append(sum(len((t or "").encode()) for t in part.to_pylist()))
+        return cut(part)
+
+    monkeypatch.setattr(subwords, "cut", measured)
+    monkeypatch.setattr(subwords, "ENCODED_BYTES", 500)
+    encoder = subwords.PieceIds(subwords.read_vocabulary(path))
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        ids, counts = encoder.encode(pa.array(texts, pa.string()))
+        assert counts.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+    assert max(sizes) < 1000
+    assert [len(a) for a in encoder.encode(pa.array([], pa.string()))] == [0, 0]
+
+
 def test_packed_pieces_rebuild_every_document(docs):
     path = _vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -28,6 +28,8 @@ MAX_KEPT_CHARACTERS = 16 << 20
 BLOCK_BYTES = 16 << 20
 #: The same where all ids are needed, which take several times the text's memory.
 ID_BLOCK_BYTES = 8 << 20
+#: Text bytes encoded at once for such a block, since the pieces take many times the memory of the ids.
+ENCODED_BYTES = 2 << 20
 
 _CUT = "\x01"
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
@@ -126,7 +128,7 @@ class PieceIds:
         self.kept: dict[str, int] = {}
         self.characters = 0
         self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = [0]
+        self.ends = np.zeros(1 << 16, np.int64)
 
     def _encode(self, piece: str) -> list[int]:
         if any(token in piece for token in self.added):
@@ -138,24 +140,32 @@ class PieceIds:
         if not self.is_byte_level:
             whole = [self.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts.to_pylist()]
             return np.array([i for ids in whole for i in ids], np.uint32), np.array([len(ids) for ids in whole], np.int64)
+        parts = [self._encode_block(texts.slice(first, rows)) for first, rows in blocks(texts, ENCODED_BYTES)]
+        if not parts:
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
+        ids, counts = zip(*parts)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces, per_text = cut(texts)
         coded = pieces.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.kept) > MAX_KEPT_IDS or self.characters > MAX_KEPT_CHARACTERS:
             self._forget()
         fresh: list[int] = []
-        base = self.ends[-1]
+        fresh_ends: list[int] = []
+        first = len(self.kept)
+        base = int(self.ends[first])
         for word in words:
             if word not in self.kept:
-                self.kept[word] = len(self.ends) - 1
+                self.kept[word] = len(self.kept)
                 self.characters += len(word)
                 fresh += self._encode(word)
-                self.ends.append(base + len(fresh))
-        if base + len(fresh) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:base], np.empty(2 * len(fresh) + base, np.uint32)])
-        self.ids[base : base + len(fresh)] = fresh
+                fresh_ends.append(base + len(fresh))
+        self.ids = _written(self.ids, base, fresh)
+        self.ends = _written(self.ends, first + 1, fresh_ends)
         known = np.fromiter((self.kept[w] for w in words), np.int32, len(words))
-        ends = np.asarray(self.ends, dtype=np.int64)
+        ends = self.ends
         starts, sizes = ends[known], ends[known + 1] - ends[known]
         at = np.asarray(coded.indices)
         lengths = sizes[at]
@@ -166,6 +176,14 @@ class PieceIds:
         return self.ids[take], total[last] - total[last - per_text]
 
 
+def _written(kept: np.ndarray, at: int, values: list[int]) -> np.ndarray:
+    """``kept`` with ``values`` from place ``at`` on, in a longer array if they need one."""
+    if at + len(values) > len(kept):
+        kept = np.concatenate([kept[:at], np.empty(at + 2 * len(values), kept.dtype)])
+    kept[at : at + len(values)] = values
+    return kept
+
+
 def _is_byte_level(described: dict) -> bool:
     """Whether the vocabulary leaves text as it is and splits it by the byte-level pattern."""
     split = described["pre_tokenizer"] or {}
