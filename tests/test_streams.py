@@ -93,6 +93,21 @@ def test_book_upserts_stream_ignores_late_changes(spark, scratch):
     assert sorted((r.book_id, r.book_author) for r in out.collect()) == [("b1", "new"), ("b2", "two")]
 
 
+def test_a_batch_adds_one_file_per_device_and_day(spark, scratch):
+    # Made-up readings: two devices on two days, with even and odd numbers.
+    times = [(n, f"d{n % 4 // 2}", f"2026-04-0{1 + n // 8}T00:00:00.000Z") for n in range(16)]
+    rows = [
+        (f'{{deviceId={d},enqueuedTime={t},sequenceNumber={n},content={{"temperature":{n}}},systemProperties={{}}}}', n, dt.datetime(2026, 4, 1))
+        for n, d, t in times
+    ]
+    messages = spark.createDataFrame(rows, "body string, sequence_number bigint, enqueued_time timestamp")
+    messages.coalesce(1).write.parquet(f"{scratch}/in")
+    stream = stream_files(spark, f"{scratch}/in", messages.schema)
+    history = telemetry.ingest_device_telemetry(spark, stream, f"{scratch}/history", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    assert sorted((r.sequence_number, r.device_id, r.telemetry_ts, r.temperature) for r in history.collect()) == [(*r, r[0]) for r in times]
+    assert history.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_device_state_keeps_newest_reading(spark, scratch):
     # Telemetry envelopes made up for the test; the third arrives out of order, the fourth lacks a marker.
     def body(dev, ts, temp):
