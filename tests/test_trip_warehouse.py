@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.conform import period_layout
+from tidewater.plans import trip_warehouse
 from tidewater.plans.taxi import YELLOW_LAYOUTS, Lookups, conform_yellow
 from tidewater.plans.trip_warehouse import YELLOW_FILE_COLUMNS, TripWarehouse, file_columns, load_yellow_files, partition_counts
 from tidewater.sources.text import read_exact_text, write_exact_text
@@ -99,3 +100,19 @@ def test_an_arriving_month_refreshes_one_partition(spark, scratch, small_dir):
     counts = partition_counts(warehouse.unified(), before, warehouse.files()).collect()
     assert [(r.taxi_type, r.trip_year, r.trip_month) for r in counts if r.refreshed] == [("yellow", "2015", "01")]
     assert warehouse.unified().count() == whole.unified().count() and warehouse.unified().exceptAll(whole.unified()).isEmpty()
+
+
+def test_only_arriving_trips_are_rebalanced(spark, scratch, small_dir, monkeypatch):
+    write, dealt = trip_warehouse.write_partitioned, {}
+
+    def recorded(rows, path, cols, rebalance=True):
+        dealt[os.path.basename(path)] = rebalance
+        write(rows, path, cols, rebalance=rebalance)
+
+    monkeypatch.setattr(trip_warehouse, "write_partitioned", recorded)
+    lookups = Lookups(spark.read.parquet(f"{small_dir}/taxi_zones.parquet"), spark.read.parquet(f"{small_dir}/code_lists.parquet"))
+    warehouse = TripWarehouse(spark, f"{scratch}/warehouse", lookups)
+    warehouse.load("yellow", _trips(spark, NAMES, [*ODD, *ODD]))
+    assert dealt == {"canonical_yellow": True, "curated_yellow": False, "unified": False}
+    files = warehouse.files().groupBy("trip_year", "trip_month").count().collect()
+    assert len(files) == len(NAMES) and all(r["count"] == 1 for r in files)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.conform import Layout, period_layout
 from tidewater.plans.taxi import (
+    MONTH_PART_BYTES,
     UNIFIED_COLUMNS,
     VIEW_PARTITIONS,
     YELLOW_CANONICAL,
@@ -23,6 +24,7 @@ from tidewater.plans.taxi import (
     conform_yellow,
     curate_green,
     curate_yellow,
+    distinct_by_month,
     unify,
 )
 from tidewater.session import configure
@@ -125,16 +127,29 @@ class TripWarehouse:
             return
         lookups = self.lookups if is_yellow else self.lookups.without_copies()
         canonical = self._replace(canonical, f"canonical_{taxi_type}", MONTH, months)
-        curated = (curate_yellow if is_yellow else curate_green)(canonical, lookups)
-        curated = self._replace(curated, f"curated_{taxi_type}", MONTH, months)
+        parts = 1 + self._largest_month(f"canonical_{taxi_type}") // MONTH_PART_BYTES
+
+        def distinct(trips: DataFrame) -> DataFrame:
+            return distinct_by_month(trips, parts)
+
+        # From here on each month's rows lie in few tasks, unless lookups too large to broadcast deal them out anew.
+        dealt_anew = not (lookups.small_zones and lookups.small_codes)
+        curated = curate_yellow(canonical, lookups, distinct) if is_yellow else curate_green(canonical, lookups)
+        curated = self._replace(curated, f"curated_{taxi_type}", MONTH, months, rebalance=dealt_anew)
         none = curated.limit(0)
-        unified = unify(curated, none.withColumns(_green_only(none))) if is_yellow else curated.select(*UNIFIED_COLUMNS).distinct()
-        self._replace(unified, "unified", VIEW_PARTITIONS, months)
+        unified = unify(curated, none.withColumns(_green_only(none))) if is_yellow else distinct(curated.select(*UNIFIED_COLUMNS))
+        self._replace(unified, "unified", VIEW_PARTITIONS, months, rebalance=False)
+
+    def _largest_month(self, name: str) -> int:
+        """Stored bytes of the table's largest month."""
+        folder = F.regexp_extract("file_path", "^(.*)/", 1)
+        sizes = file_layout(self.spark, f"{self.path}/{name}").groupBy(folder).agg(F.sum("file_bytes").alias("size"))
+        return sizes.agg(F.max("size")).first()[0] or 0
 
-    def _replace(self, rows: DataFrame, name: str, partition_by: list[str], months: list) -> DataFrame:
+    def _replace(self, rows: DataFrame, name: str, partition_by: list[str], months: list, rebalance: bool = True) -> DataFrame:
         """Replace the partitions of ``rows`` and read the stored months back."""
         path = f"{self.path}/{name}"
-        write_partitioned(rows, path, partition_by)
+        write_partitioned(rows, path, partition_by, rebalance=rebalance)
         stored = self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
         return stored.where(F.concat("trip_year", F.lit("-"), "trip_month").isin([f"{m.trip_year}-{m.trip_month}" for m in months]))
 
