@@ -77,6 +77,13 @@ def test_category_index_follows_string_indexer(spark):
     assert ours == {v: i for i, v in enumerate(labels)} == {"a": 0, "b": 1, "c": 2, "d": 3}
 
 
+def test_large_delay_fits_keep_their_number_of_tasks(spark, scratch):
+    for rows, tasks in ((20_000, 3), (300_000, 24), (600_000, 24)):
+        spark.range(rows).write.parquet(f"{scratch}/{rows}/train")
+        fit = delay_model.DelayFit(f"{scratch}/{rows}")
+        assert fit.training_rows(spark).rdd.getNumPartitions() == tasks
+
+
 def test_json_requests_accept_objects_and_arrays(spark):
     # Requests made up for the test; the last object misses fields.
     one = '{"origin_airport_cd":"AAA","carrier_cd":"QA","dest_airport_cd":"BBB","month":1,"day_of_month":2,"dep_hour":13,"day_of_week":5,"wind_speed":"5.0","sea_level_pressure":29.9,"hourly_precip":0}'
